@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.catalog import IncidentTables
-from sirenflow.plans import pipeline, quality, reports, staging
+from sirenflow.plans import ingest, lookups, pipeline, quality, raw_audit, reports, staging
 from sirenflow.session import scratch_path
-from sirenflow.sources import sinks
+from sirenflow.sources import pulls, sinks
 
 
 # Staging, checks and enrichment ------------------------------------------------
@@ -93,3 +93,116 @@ def incidents_by_final_call_type_desc(spark: SparkSession, data_dir: str) -> Dat
 
 def incidents_by_initial_call_type_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.counts_by_initial_call_type(IncidentTables(spark, data_dir).enriched)
+
+
+# Paged pulls and raw loads ------------------------------------------------------
+
+
+def land_api_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay every logged pull into a fresh raw table (append mode) and return what landed.
+
+    Pulls that ended on a failed page are written beside the table.
+    """
+    t = IncidentTables(spark, data_dir)
+    base = scratch_path(spark, "land")
+    landed = ingest.land_replayed_pulls(t.pages, f"{base}/raw_api_data")
+    sinks.publish(ingest.failed_pulls(t.pages), f"{base}/failed_pulls")
+    return landed
+
+
+def replace_raw_with_latest_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a raw table with the latest pull's records; loading it twice leaves one copy."""
+    t = IncidentTables(spark, data_dir)
+    target = f"{scratch_path(spark, 'replace')}/raw_api_data"
+    ingest.replace_with_latest_pull(t.pages, target)
+    return ingest.replace_with_latest_pull(t.pages, target)
+
+
+def pull_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pulls.pull_outcomes(IncidentTables(spark, data_dir).pages)
+
+
+def record_key_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pulls.record_key_coverage(IncidentTables(spark, data_dir).pages)
+
+
+def seed_lookup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both lookups as tables (codes kept as text) and return their rows, labelled."""
+    t = IncidentTables(spark, data_dir)
+    base = scratch_path(spark, "seed")
+    calls = sinks.publish(t.call_types, f"{base}/call_types")
+    outcomes = sinks.publish(t.dispositions, f"{base}/dispositions")
+    return lookups.labelled_lookups(calls, outcomes)
+
+
+def upsert_staged_from_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the feed, then merge the replayed pulls into it by incident id."""
+    t = IncidentTables(spark, data_dir)
+    base = scratch_path(spark, "upsert")
+    state = sinks.publish(staging.latest_versions(staging.clean_records(t.feed)), f"{base}/latest-0")
+    return ingest.upsert_staged(state, pulls.land_pulls(t.pages), f"{base}/latest-1")
+
+
+def resume_incremental_staging(spark: SparkSession, data_dir: str, commits: int = 8) -> DataFrame:
+    """Fold the feed load by load, stopping half-way and restarting, and return the staged table.
+
+    Loads are applied in ingestion order; consecutive loads share a commit so
+    that at most about ``commits`` commits are written.
+    """
+    t = IncidentTables(spark, data_dir)
+    stager = ingest.IncrementalStager(spark, scratch_path(spark, "incremental"))
+    n = len(stager.pending_loads(t.feed, []))
+    per_commit = max(1, -(-n // commits))
+    stager.run(t.feed, max_loads=n // 2, loads_per_commit=per_commit)
+    restarted = ingest.IncrementalStager(spark, stager.state_dir)
+    restarted.run(t.feed, loads_per_commit=per_commit)
+    return restarted.staged()
+
+
+# Raw-feed audits ------------------------------------------------------------------
+
+
+def extract_incident_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.extract_window(IncidentTables(spark, data_dir).feed)
+
+
+def run_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.load_summary(IncidentTables(spark, data_dir).feed)
+
+
+def quarantine_unparseable_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the quarantine of unparseable values and return it."""
+    t = IncidentTables(spark, data_dir)
+    return sinks.publish(raw_audit.unparseable_values(t.feed), f"{scratch_path(spark, 'quarantine')}/quarantine")
+
+
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.field_profile(IncidentTables(spark, data_dir).feed)
+
+
+def exact_duplicate_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.exact_duplicates(IncidentTables(spark, data_dir).feed)
+
+
+def stage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.reconciliation(IncidentTables(spark, data_dir).feed)
+
+
+def incident_version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.version_counts(IncidentTables(spark, data_dir).feed)
+
+
+def version_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.field_changes(IncidentTables(spark, data_dir).feed)
+
+
+def late_arrival_delay_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.arrival_delays(IncidentTables(spark, data_dir).feed)
+
+
+def approx_distinct_incidents_by_area_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.approx_distinct_by_area_month(IncidentTables(spark, data_dir).feed)
+
+
+def approx_top_call_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_audit.heavy_call_types(IncidentTables(spark, data_dir).feed)

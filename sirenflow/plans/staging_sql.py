@@ -47,27 +47,38 @@ _TIE_BREAK = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id" and c not in
 _VERSION_ORDER_SQL = ", ".join(f"{c} DESC NULLS LAST" for c in S.VERSION_ORDER + _TIE_BREAK)
 _STAGED_LIST = ", ".join(S.STAGED_COLUMNS)
 
-# Raw rows cleaned and typed, one per raw row (lineage kept).
-CLEANED_RECORDS_SQL = f"""
+
+def cleaned_records_sql(source: str = "incident_feed") -> str:
+    """Raw rows of ``source`` cleaned and typed, one per raw row (lineage kept)."""
+    return f"""
 SELECT
   {_CLEANED_COLUMNS},
   run_id, ingestion_time
-FROM incident_feed
+FROM {source}
 """
 
-# Latest version per trimmed id (NULL ids one group), before the borough filter.
-LATEST_VERSIONS_SQL = f"""
+
+def latest_versions_sql(source: str = "incident_feed") -> str:
+    """Latest version per trimmed id (NULL ids one group), before the borough filter."""
+    return f"""
 SELECT {_STAGED_LIST}
-FROM ({CLEANED_RECORDS_SQL}) cleaned
+FROM ({cleaned_records_sql(source)}) cleaned
 QUALIFY row_number() OVER (PARTITION BY cad_incident_id ORDER BY {_VERSION_ORDER_SQL}) = 1
 """
 
-# The staged table: latest versions whose borough is neither UNKNOWN nor NULL.
-STAGE_INCIDENTS_SQL = f"""
-SELECT * FROM ({LATEST_VERSIONS_SQL}) latest
+
+def stage_sql(source: str = "incident_feed") -> str:
+    """The staged table over ``source``: latest versions whose borough is neither UNKNOWN nor NULL."""
+    return f"""
+SELECT * FROM ({latest_versions_sql(source)}) latest
 WHERE borough <> 'UNKNOWN'
 """
 
+
+CLEANED_RECORDS_SQL = cleaned_records_sql()
+LATEST_VERSIONS_SQL = latest_versions_sql()
+STAGE_INCIDENTS_SQL = stage_sql()
+
 # The enriched table: staged columns, calendar parts, category, three descriptions.
 ENRICH_INCIDENTS_SQL = f"""
 WITH staged AS ({STAGE_INCIDENTS_SQL}),
