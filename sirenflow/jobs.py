@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.catalog import IncidentTables
-from sirenflow.plans import ingest, lookups, pipeline, quality, raw_audit, reports, staging
+from sirenflow.plans import analytics, ingest, lookups, pipeline, quality, raw_audit, reports, staging, timeline
 from sirenflow.session import scratch_path
 from sirenflow.sources import pulls, sinks
 
@@ -206,3 +206,127 @@ def approx_distinct_incidents_by_area_month(spark: SparkSession, data_dir: str)
 
 def approx_top_call_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_audit.heavy_call_types(IncidentTables(spark, data_dir).feed)
+
+
+# Operational analytics -----------------------------------------------------------------
+
+
+def response_time_percentiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.response_percentiles(IncidentTables(spark, data_dir).enriched)
+
+
+def approx_response_quantiles_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.approx_response_quantiles(IncidentTables(spark, data_dir).enriched)
+
+
+def response_stats_by_call_type_severity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.response_stats_by_type_severity(IncidentTables(spark, data_dir).enriched)
+
+
+def lifecycle_segment_durations_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.lifecycle_segments(IncidentTables(spark, data_dir).enriched)
+
+
+def response_sla_compliance_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.sla_compliance(IncidentTables(spark, data_dir).enriched)
+
+
+def special_event_response_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.special_event_comparison(IncidentTables(spark, data_dir).enriched)
+
+
+def travel_time_by_dispatch_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.travel_time_by_area(IncidentTables(spark, data_dir).enriched)
+
+
+def iterative_trimmed_response_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.iterative_trimmed_mean(IncidentTables(spark, data_dir).enriched)
+
+
+def severity_change_rate_by_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.severity_changes(IncidentTables(spark, data_dir).enriched)
+
+
+def call_type_reclassification_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.reclassification_matrix(IncidentTables(spark, data_dir).enriched)
+
+
+def disposition_mix_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.disposition_mix(IncidentTables(spark, data_dir).enriched)
+
+
+def transport_rate_by_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.transport_rates(IncidentTables(spark, data_dir).enriched)
+
+
+def indicator_rates_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.indicator_rates(IncidentTables(spark, data_dir).enriched)
+
+
+def daily_volume_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.daily_volume(IncidentTables(spark, data_dir).enriched)
+
+
+def hourly_profile_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.hourly_profile(IncidentTables(spark, data_dir).enriched)
+
+
+def rolling_7day_volume_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.rolling_7day_volume(IncidentTables(spark, data_dir).enriched)
+
+
+def year_month_growth_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.year_month_growth(IncidentTables(spark, data_dir).enriched)
+
+
+def busiest_hour_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.busiest_hours(IncidentTables(spark, data_dir).enriched)
+
+
+def top_dispatch_areas_per_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.top_areas(IncidentTables(spark, data_dir).enriched)
+
+
+def incidents_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.by_zipcode(IncidentTables(spark, data_dir).enriched)
+
+
+def district_incident_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.district_counts(IncidentTables(spark, data_dir).enriched)
+
+
+def weekday_hour_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.weekday_hour_matrix(IncidentTables(spark, data_dir).enriched)
+
+
+def borough_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.borough_month_rollup(IncidentTables(spark, data_dir).enriched)
+
+
+def unmatched_lookup_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = IncidentTables(spark, data_dir)
+    return analytics.unmatched_codes(t.staged, t.call_types, t.dispositions)
+
+
+def lifecycle_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.lifecycle_violations(IncidentTables(spark, data_dir).staged)
+
+
+def response_seconds_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.response_mismatches(IncidentTables(spark, data_dir).staged)
+
+
+def likely_duplicate_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.likely_duplicates(IncidentTables(spark, data_dir).staged)
+
+
+def stratified_incident_sample(spark: SparkSession, data_dir: str, seed: int = 17) -> DataFrame:
+    return analytics.stratified_sample(IncidentTables(spark, data_dir).staged, seed=seed)
+
+
+def peak_concurrent_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.peak_concurrency(IncidentTables(spark, data_dir).staged)
+
+
+def area_activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.activity_episodes(IncidentTables(spark, data_dir).staged)
