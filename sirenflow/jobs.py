@@ -14,6 +14,8 @@ from sirenflow.catalog import IncidentTables
 from sirenflow.plans import analytics, ingest, lookups, pipeline, quality, raw_audit, reports, staging, timeline
 from sirenflow.session import scratch_path
 from sirenflow.sources import pulls, sinks
+from sirenflow.sources.tables import FEED, table_path
+from sirenflow.streaming import incidents as stream
 
 
 # Staging, checks and enrichment ------------------------------------------------
@@ -330,3 +332,41 @@ def peak_concurrent_open_incidents(spark: SparkSession, data_dir: str) -> DataFr
 
 def area_activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.activity_episodes(IncidentTables(spark, data_dir).staged)
+
+
+# Streaming -------------------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = scratch_path(spark, name)
+    return f"{base}/state", f"{base}/checkpoint"
+
+
+def stream_latest_incident_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, ckpt = _stream_dirs(spark, "latest-stream")
+    raw = stream.read_raw_stream(spark, table_path(data_dir, FEED))
+    return stream.latest_incident_state(spark, raw, state, ckpt)
+
+
+def stream_hourly_volume_with_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, ckpt = _stream_dirs(spark, "hourly-stream")
+    raw = stream.read_raw_stream(spark, table_path(data_dir, FEED))
+    return stream.hourly_volume(spark, raw, state, ckpt)
+
+
+def stream_long_response_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, ckpt = _stream_dirs(spark, "alert-stream")
+    raw = stream.read_raw_stream(spark, table_path(data_dir, FEED))
+    return stream.long_response_alerts(spark, raw, state, ckpt)
+
+
+def stream_area_surge_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    state, ckpt = _stream_dirs(spark, "surge-stream")
+    raw = stream.read_raw_stream(spark, table_path(data_dir, FEED))
+    return stream.area_surges(spark, raw, state, ckpt)
+
+
+def stream_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the feed as a stream into the latest state, then list incidents still open."""
+    staged = stream_latest_incident_state(spark, data_dir)
+    return analytics.open_incidents(staged, IncidentTables(spark, data_dir).feed)
