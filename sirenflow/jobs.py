@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.catalog import IncidentTables
-from sirenflow.plans import analytics, ingest, lookups, pipeline, quality, raw_audit, reports, staging, timeline
+from sirenflow.plans import (
+    analytics,
+    forecasting,
+    history,
+    ingest,
+    lookups,
+    models,
+    pipeline,
+    quality,
+    raw_audit,
+    reports,
+    staging,
+    timeline,
+)
 from sirenflow.session import scratch_path
 from sirenflow.sources import pulls, sinks
 from sirenflow.sources.tables import FEED, table_path
@@ -370,3 +383,30 @@ def stream_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the feed as a stream into the latest state, then list incidents still open."""
     staged = stream_latest_incident_state(spark, data_dir)
     return analytics.open_incidents(staged, IncidentTables(spark, data_dir).feed)
+
+
+# History, forecasts and learned predictions ------------------------------------------------
+
+
+def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.version_history(IncidentTables(spark, data_dir).feed)
+
+
+def forecast_daily_volume_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.forecast_daily(IncidentTables(spark, data_dir).enriched)
+
+
+def detect_daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecasting.daily_anomalies(IncidentTables(spark, data_dir).enriched)
+
+
+def predict_incident_response_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_response_seconds(IncidentTables(spark, data_dir).enriched)
+
+
+def classify_transport_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.transport_probability(IncidentTables(spark, data_dir).enriched)
+
+
+def predict_call_type_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.reclassification_probability(IncidentTables(spark, data_dir).enriched)
