@@ -21,21 +21,25 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def safe_timestamp(c: Column | str) -> Column:
+def safe_timestamp(c: Column | str, trimmed: bool = False) -> Column:
     """Zone-less timestamp from ISO text; NULL for anything else.
 
     Impossible calendar dates (February 30th, month 00) are NULL as well.
+    Surrounding space separators are ignored (pass ``trimmed`` when the
+    input is already trimmed).
     """
-    s = clean_text(_col(c))
+    s = _col(c) if trimmed else clean_text(_col(c))
     return F.when(s.rlike(ISO_TIMESTAMP), s.try_cast("timestamp_ntz"))
 
 
-def safe_int(c: Column | str) -> Column:
+def safe_int(c: Column | str, trimmed: bool = False) -> Column:
     """32-bit integer from numeric text; NULL when unparseable or out of range.
 
     Signs, fractions, exponents and surrounding spaces are accepted; fractions
     are rounded half away from zero. Going through an exact decimal keeps
     ``12.5`` from turning into 12 (binary float) and lets ``1e2`` parse.
     """
-    s = clean_text(_col(c))
-    return F.round(s.try_cast("decimal(38,18)"), 0).try_cast("int")
+    s = _col(c) if trimmed else clean_text(_col(c))
+    exact = F.round(s.try_cast("decimal(38,18)"), 0).try_cast("int")
+    # Plain digits of at most nine places always fit and need no decimal.
+    return F.when(s.rlike("^[0-9]{1,9}$"), s.try_cast("int")).otherwise(exact)

@@ -15,13 +15,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# A value needs trimming only when it starts or ends with a space separator.
+_EDGE_SPACE = r"^\p{Zs}|\p{Zs}$"
+
+
 def clean_text(c: Column | str, upper: bool = False) -> Column:
     """Trim Unicode space separators from both ends; optionally upper-case.
 
-    A JVM-side ``btrim`` with a fixed character set, so it stays inside
-    whole-stage code generation.
+    JVM-side expressions only, inside whole-stage code generation. Most
+    values have nothing to trim, so an anchored check of the two ends runs
+    first and the set-based ``btrim`` only on values that need it.
     """
-    out = F.btrim(_col(c), F.lit(SPACE_SEPARATORS))
+    v = _col(c)
+    out = F.when(v.rlike(_EDGE_SPACE), F.btrim(v, F.lit(SPACE_SEPARATORS))).otherwise(v)
     return F.upper(out) if upper else out
 
 

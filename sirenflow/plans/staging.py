@@ -15,15 +15,27 @@ from sirenflow.functions import bucket, calendar_parts, clean_text, safe_int, sa
 from sirenflow.operators import exclude_value, keep_latest, lookup, prepare_lookup
 
 
-def cleaned_column(raw_field: str) -> Column:
-    """The staged value of one raw field: trimmed, upper-cased or parsed."""
+def _trimmed(raw_field: str) -> Column:
+    """First step: every field that staging trims or parses, trimmed once."""
+    staged = S.RAW_TO_STAGED[raw_field]
+    c = F.col(raw_field)
+    if staged in S.TIME_COLUMNS or staged in S.INT_COLUMNS or staged in S.TRIMMED_COLUMNS:
+        return clean_text(c, upper=staged in S.UPPERCASED_COLUMNS).alias(raw_field)
+    return c.alias(raw_field)
+
+
+def cleaned_column(raw_field: str, trimmed: bool = False) -> Column:
+    """The staged value of one raw field: trimmed, upper-cased or parsed.
+
+    With ``trimmed``, the input field was already trimmed by ``_trimmed``.
+    """
     staged = S.RAW_TO_STAGED[raw_field]
     c = F.col(raw_field)
     if staged in S.TIME_COLUMNS:
-        return safe_timestamp(c).alias(staged)
+        return safe_timestamp(c, trimmed=trimmed).alias(staged)
     if staged in S.INT_COLUMNS:
-        return safe_int(c).alias(staged)
-    if staged in S.TRIMMED_COLUMNS:
+        return safe_int(c, trimmed=trimmed).alias(staged)
+    if staged in S.TRIMMED_COLUMNS and not trimmed:
         return clean_text(c, upper=staged in S.UPPERCASED_COLUMNS).alias(staged)
     return c.alias(staged)
 
@@ -33,8 +45,12 @@ def clean_records(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Unparseable times and numbers become NULL and the row stays. Columns named
     in ``keep`` (for instance the lineage columns) are carried after them.
+    Trimming is one projection and parsing the next, so each value is trimmed
+    once even though its parser looks at it twice (the optimizer does not
+    merge projections that would repeat such work).
     """
-    return raw.select(*[cleaned_column(f) for f in S.RAW_FIELDS], *keep)
+    trimmed = raw.select(*[_trimmed(f) for f in S.RAW_FIELDS], *keep)
+    return trimmed.select(*[cleaned_column(f, trimmed=True) for f in S.RAW_FIELDS], *keep)
 
 
 def latest_versions(cleaned: DataFrame) -> DataFrame:

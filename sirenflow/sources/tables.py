@@ -28,7 +28,26 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw incident table: 31 text fields, run id and load time."""
-    return conform_raw(read_table(spark, table_path(data_dir, FEED)))
+    return spread(
+        conform_raw(read_table(spark, table_path(data_dir, FEED))),
+        (S.RUN_ID, "cad_incident_id", "incident_datetime", "incident_close_datetime", "first_assignment_datetime"),
+    )
+
+
+def spread(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when its scan yields fewer partitions.
+
+    A table stored as a few large files (or one row group) scans into fewer
+    tasks than there are cores, and the per-row cleaning that follows would
+    run on those few. A large table has many splits and is left as it is, so
+    no extra shuffle is added at scale. Rows are hashed on several columns
+    (all of them by default): deterministic on retry without the sort a
+    round-robin needs, and no single repeated value lands in one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *(by or df.columns))
+    return df
 
 
 def conform_raw(df: DataFrame) -> DataFrame:
