@@ -20,6 +20,7 @@ from sirenflow import schema as S
 from sirenflow.functions import elapsed_micros, safe_ratio
 from sirenflow.operators import exact_mean_seconds, rank_by, sized_broadcast, where_flags
 from sirenflow.plans.reports import VALIDITY_FLAGS
+from sirenflow.session import ship_package
 
 # Zone-less origin for turning instants into numbers.
 EPOCH = datetime.datetime(1970, 1, 1)
@@ -194,6 +195,7 @@ def iterative_trimmed_mean(e: DataFrame, k: float = 3.0, max_passes: int = 10_00
         .agg(F.count(F.lit(1)).alias("c"))
     )
     schema = f"{key} string, trimmed_mean double, kept bigint, removed bigint, iterations int"
+    ship_package(e.sparkSession)
     return hist.groupBy(key).applyInPandas(lambda pdf: _trim_group(pdf, k, max_passes), schema)
 
 

@@ -48,3 +48,26 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unused path below the checkpoint folder for a job's own tables."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Grouped pandas functions and Python data sources run inside Python
+    workers, which import this package by name. Where it is not installed
+    on the executors, a zip of it is added to the session once.
+    """
+    key = id(spark.sparkContext)
+    if key in _SHIPPED:
+        return
+    import os
+    import shutil
+
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="sirenflow-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "sirenflow"), "zip", os.path.dirname(pkg), "sirenflow")
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
