@@ -15,10 +15,26 @@ SELECT CAST(SUM(CAST(epoch_us(incident_datetime) - epoch_us(incident_close_datet
 FROM enriched
 """)
 
-AVG_RESPONSE_TIME_BY_BOROUGH_SQL = over_enriched("""
+
+
+def exact_round_sql(x: str, digits: int = 2) -> str:
+    """SQL for rounding a double by its exact binary value (see ``functions.round_to``)."""
+    s = f"{10.0 ** digits!r}"
+    p = f"(({x}) * {s})"
+    hi = f"((({x}) * 134217729.0) - ((({x}) * 134217729.0) - ({x})))"
+    err = f"(({hi} * {s} - {p}) + (({x}) - {hi}) * {s})"
+    base = f"ROUND({p}, 0)"
+    tie = f"({p} - floor({p}) = 0.5)"
+    return (
+        f"(CASE WHEN {tie} AND {p} > 0 AND {err} < 0 THEN {base} - 1 "
+        f"WHEN {tie} AND {p} < 0 AND {err} > 0 THEN {base} + 1 ELSE {base} END) / {s}"
+    )
+
+
+AVG_RESPONSE_TIME_BY_BOROUGH_SQL = over_enriched(f"""
 SELECT borough,
-       ROUND(AVG(dispatch_response_seconds_qy), 2) AS avg_dispatch_response_seconds,
-       ROUND(AVG(incident_response_seconds_qy), 2) AS avg_incident_response_seconds
+       {exact_round_sql('AVG(dispatch_response_seconds_qy)')} AS avg_dispatch_response_seconds,
+       {exact_round_sql('AVG(incident_response_seconds_qy)')} AS avg_incident_response_seconds
 FROM enriched
 WHERE valid_incident_rspns_time_indc = 'Y' AND valid_dispatch_rspns_time_indc = 'Y'
 GROUP BY borough
