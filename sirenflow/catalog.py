@@ -2,24 +2,51 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 from functools import cached_property
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.plans import staging
+from sirenflow.session import checkpoint_dir
 from sirenflow.sources import tables
 
+# Session setting: write the staged and enriched tables once per input and
+# let later jobs on the same input read them ("true" by default).
+SHARE_SETTING = "sirenflow.shareIntermediates"
+
+
+def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """A digest of the input files: their names and, where local, sizes and change times."""
+    h = hashlib.sha1()
+    for p in paths:
+        for f in sorted(spark.read.parquet(p).inputFiles()):
+            h.update(f.encode())
+            local = f.removeprefix("file:")
+            if os.path.exists(local):
+                st = os.stat(local)
+                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+    return h.hexdigest()[:20]
+
 
 class IncidentTables:
     """The raw feed, page log and lookups stored as Parquet under ``data_dir``.
 
-    ``staged`` and ``enriched`` are lazy DataFrames built from them; nothing
-    runs until an action is taken on a result.
+    ``staged`` and ``enriched`` are built from them. Unless the session sets
+    ``sirenflow.shareIntermediates`` to ``false``, both are written once per
+    distinct input (below the checkpoint folder, named by a digest of the
+    input files) and read back, so every report of the same input starts
+    from the written tables instead of restaging the raw feed.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, share: bool | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        if share is None:
+            share = spark.conf.get(SHARE_SETTING, "true").lower() == "true"
+        self.share = share
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -37,10 +64,31 @@ class IncidentTables:
     def dispositions(self) -> DataFrame:
         return tables.read_dispositions(self.spark, self.data_dir)
 
+    @cached_property
+    def _shared_dir(self) -> str:
+        names = [tables.FEED, tables.CALL_TYPES, tables.DISPOSITIONS]
+        digest = _fingerprint(self.spark, [tables.table_path(self.data_dir, n) for n in names])
+        return f"{checkpoint_dir(self.spark).rstrip('/')}/shared-{digest}"
+
+    def _materialized(self, name: str, build) -> DataFrame:
+        path = f"{self._shared_dir}/{name}"
+        try:
+            return self.spark.read.parquet(path)
+        except AnalysisException:
+            build().write.mode("overwrite").parquet(path)
+            return self.spark.read.parquet(path)
+
     @cached_property
     def staged(self) -> DataFrame:
-        return staging.stage_incidents(self.feed)
+        if not self.share:
+            return staging.stage_incidents(self.feed)
+        return self._materialized("stg_incident", lambda: staging.stage_incidents(self.feed))
+
+    def _enrich(self) -> DataFrame:
+        return staging.enrich_incidents(self.staged, self.call_types, self.dispositions)
 
     @cached_property
     def enriched(self) -> DataFrame:
-        return staging.enrich_incidents(self.staged, self.call_types, self.dispositions)
+        if not self.share:
+            return self._enrich()
+        return self._materialized("int_enrichment", self._enrich)

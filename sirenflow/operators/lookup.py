@@ -38,3 +38,14 @@ def lookup(df: DataFrame, dim: DataFrame, key: str, code: str, value: str, out:
     """
     d = dim.select(F.col(code).alias(f"_{out}_code"), F.col(value).alias(out))
     return df.join(d, df[key] == d[f"_{out}_code"], "left").drop(f"_{out}_code")
+
+
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark ``df`` to join by shuffle and sort-merge, never by broadcast.
+
+    For joins between fact-sized inputs: the static planner's size estimates
+    (from file sizes or earlier plans) can be far below the real size of an
+    aggregated or exploded side, and a broadcast built on such an estimate
+    can exhaust memory. Only lookups whose size was checked are broadcast.
+    """
+    return df.hint("shuffle_merge")

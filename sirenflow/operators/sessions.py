@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenflow.operators.lookup import shuffled
+
 
 def gap_sessions(
     df: DataFrame,
@@ -38,7 +40,7 @@ def gap_sessions(
     ev = ev.withColumn("_prev", F.lag("_t").over(day_w))
     days = ev.groupBy(*keys, "_day").agg(F.max("_t").alias("_last"))
     days = days.withColumn("_prev_day_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_day")))
-    ev = ev.join(days.select(*keys, "_day", "_prev_day_last"), [*keys, "_day"])
+    ev = ev.join(shuffled(days.select(*keys, "_day", "_prev_day_last")), [*keys, "_day"])
     before = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
     ev = ev.withColumn(
         "_is_start",
@@ -51,7 +53,7 @@ def gap_sessions(
     day_starts = ev.groupBy(*keys, "_day").agg(F.max(F.when(F.col("_is_start"), F.col("_t"))).alias("_day_start"))
     carry_w = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
     day_starts = day_starts.withColumn("_carried", F.last("_day_start", ignorenulls=True).over(carry_w))
-    ev = ev.join(day_starts.select(*keys, "_day", "_carried"), [*keys, "_day"])
+    ev = ev.join(shuffled(day_starts.select(*keys, "_day", "_carried")), [*keys, "_day"])
     ev = ev.withColumn("_session", F.coalesce("_local_start", "_carried"))
     return ev.groupBy(*keys, "_session").agg(
         F.min("_t").alias(start), F.max("_t").alias(end), F.count(F.lit(1)).cast("bigint").alias(count)

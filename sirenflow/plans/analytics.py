@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from sirenflow import schema as S
 from sirenflow.functions import elapsed_micros, safe_ratio
-from sirenflow.operators import exact_mean_seconds, rank_by, sized_broadcast, where_flags
+from sirenflow.operators import exact_mean_seconds, rank_by, shuffled, sized_broadcast, where_flags
 from sirenflow.plans.reports import VALIDITY_FLAGS
 from sirenflow.session import ship_package
 
@@ -512,7 +512,7 @@ def likely_duplicates(s: DataFrame, max_seconds: int = 120) -> DataFrame:
     )
     gap = F.abs(F.timestamp_diff("MICROSECOND", F.col("a_incident_datetime"), F.col("b_incident_datetime")))
     pairs = left.join(
-        right,
+        shuffled(right),
         (F.col("a_incident_dispatch_area") == F.col("b_incident_dispatch_area"))
         & (F.col("a_final_call_type") == F.col("b_final_call_type"))
         & (F.col("a_slot") == F.col("b_slot"))

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from sirenflow import schema as S
 from sirenflow.functions import clean_text, is_blank, safe_int, safe_timestamp
 from sirenflow.plans.staging import clean_records, latest_versions
+from sirenflow.operators import shuffled
+from sirenflow.session import scratch_path
 
 
 def _parsed(raw_field: str, value: Column) -> Column:
@@ -197,11 +199,13 @@ def field_changes(feed: DataFrame) -> DataFrame:
 
     Versions are distinct cleaned rows (31 fields and load time) with an id.
     Every version of a load is compared with every version of the id's
-    previous load. Pairs are counted, never built: for each field the
-    differing pairs of two consecutive loads are all pairs minus the pairs
-    that agree, and agreeing pairs are the sum over values of the product of
-    the two loads' counts of that value. So a key with many versions costs
-    rows in proportion to its versions, not to their pairs.
+    previous load. Most consecutive loads hold one version each; those are
+    compared row to row. Where a load holds several versions, pairs are
+    counted, never built: for each field the differing pairs of two
+    consecutive loads are all pairs minus the pairs that agree, and agreeing
+    pairs are the sum over values of the product of the two loads' counts of
+    that value. So a key with many versions costs rows in proportion to its
+    versions, not to their pairs.
     """
     fields = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id"]
     versions = (
@@ -209,20 +213,50 @@ def field_changes(feed: DataFrame) -> DataFrame:
         .where(F.col("cad_incident_id").isNotNull())
         .distinct()
     )
-    # Load sequence per id, ranked over the id's distinct load times only.
+    # Load sequence per id, ranked over the id's distinct load times only;
+    # ids seen in a single load have no consecutive pair and drop out here.
     loads = versions.select("cad_incident_id", S.INGESTION_TIME).distinct()
     loads = loads.withColumn(
         "seq", F.dense_rank().over(Window.partitionBy("cad_incident_id").orderBy(S.INGESTION_TIME))
-    )
-    v = versions.join(loads, ["cad_incident_id", S.INGESTION_TIME])
+    ).withColumn("n_loads", F.max("seq").over(Window.partitionBy("cad_incident_id")))
+    loads = loads.where(F.col("n_loads") >= 2).drop("n_loads")
+    # Versions of ids with consecutive loads feed four branches below: write them once.
+    spark = feed.sparkSession
+    path = scratch_path(spark, "versions")
+    versions.join(shuffled(loads), ["cad_incident_id", S.INGESTION_TIME]).write.parquet(path)
+    v = spark.read.parquet(path)
     sizes = v.groupBy("cad_incident_id", "seq").agg(F.count(F.lit(1)).alias("n"))
     prev_sizes = sizes.select("cad_incident_id", (F.col("seq") + 1).alias("seq"), F.col("n").alias("n_prev"))
-    total_pairs = sizes.join(prev_sizes, ["cad_incident_id", "seq"]).select(
-        "cad_incident_id", "seq", (F.col("n") * F.col("n_prev")).alias("pairs")
-    )
-    cells = v.select(
+    steps = sizes.join(shuffled(prev_sizes), ["cad_incident_id", "seq"])
+    single = (F.col("n") == 1) & (F.col("n_prev") == 1)
+    keys = ["cad_incident_id", "seq"]
+
+    # One version on each side: compare the two rows directly.
+    one = steps.where(single).select(*keys)
+    cur = v.join(shuffled(one), keys)
+    prev = v.select(*keys, *fields).withColumn("seq", F.col("seq") + 1)
+    prev = prev.select(*keys, *[F.col(f).alias(f"_p_{f}") for f in fields]).join(shuffled(one), keys)
+    direct = cur.join(shuffled(prev), keys).select(
         "cad_incident_id",
-        "seq",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(f).alias("field"),
+                        F.when(~F.col(f).eqNullSafe(F.col(f"_p_{f}")), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("diff"),
+                    )
+                    for f in fields
+                ]
+            )
+        ),
+    ).where(F.col("diff") > 0)
+
+    # Several versions on a side: count agreeing pairs per value.
+    many = steps.where(~single).select(*keys, (F.col("n") * F.col("n_prev")).alias("pairs"))
+    involved = many.select(*keys).unionByName(many.select("cad_incident_id", (F.col("seq") - 1).alias("seq"))).distinct()
+    mv = v.join(shuffled(involved), keys)
+    cells = mv.select(
+        *keys,
         F.inline(
             F.array(
                 *[
@@ -236,29 +270,27 @@ def field_changes(feed: DataFrame) -> DataFrame:
             )
         ),
     )
-    value_counts = cells.groupBy("cad_incident_id", "seq", "field", "is_null", "value").agg(
-        F.count(F.lit(1)).alias("c")
-    )
+    value_counts = cells.groupBy(*keys, "field", "is_null", "value").agg(F.count(F.lit(1)).alias("c"))
     prev_counts = value_counts.select(
         "cad_incident_id", (F.col("seq") + 1).alias("seq"), "field", "is_null", "value", F.col("c").alias("c_prev")
     )
     agreeing = (
-        value_counts.join(prev_counts, ["cad_incident_id", "seq", "field", "is_null", "value"])
-        .groupBy("cad_incident_id", "seq", "field")
+        value_counts.join(shuffled(prev_counts), [*keys, "field", "is_null", "value"])
+        .groupBy(*keys, "field")
         .agg(F.sum(F.col("c") * F.col("c_prev")).alias("agree"))
     )
-    field_names = total_pairs.select(
-        "cad_incident_id", "seq", "pairs", F.explode(F.array(*[F.lit(f) for f in fields])).alias("field")
-    )
-    differing = (
-        field_names.join(agreeing, ["cad_incident_id", "seq", "field"], "left")
+    field_names = many.select(*keys, "pairs", F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
+    counted = (
+        field_names.join(shuffled(agreeing), [*keys, "field"], "left")
         .select("cad_incident_id", "field", (F.col("pairs") - F.coalesce("agree", F.lit(0))).alias("diff"))
         .where(F.col("diff") > 0)
     )
+
+    differing = direct.unionByName(counted)
     per_field = differing.groupBy("field").agg(
         F.count_distinct("cad_incident_id").alias("changed_incidents"), F.sum("diff").alias("changes")
     )
-    all_fields = feed.sparkSession.createDataFrame([(f,) for f in fields], "field string")
+    all_fields = feed.sparkSession.range(1).select(F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
     return all_fields.join(per_field, "field", "left").select(
         "field",
         F.coalesce("changed_incidents", F.lit(0)).cast("bigint").alias("changed_incidents"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sirenflow.operators import shuffled
 from sirenflow.operators.sessions import gap_sessions
 
 EPISODE_GAP_MICROS = 30 * 60 * 1_000_000
@@ -36,12 +37,12 @@ def peak_concurrency(s: DataFrame, key: str = "borough") -> DataFrame:
     before = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("open_at_midnight", F.coalesce(F.sum("day_d").over(before), F.lit(0)))
     within = Window.partitionBy(key, "day").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
-    counted = net.join(days.select(key, "day", "open_at_midnight"), [key, "day"]).select(
+    counted = net.join(shuffled(days.select(key, "day", "open_at_midnight")), [key, "day"]).select(
         key, "day", "at", (F.col("open_at_midnight") + F.sum("d").over(within)).alias("open")
     )
     midnight = days.select(
         key, "day", F.col("day").cast("timestamp_ntz").alias("at"), F.col("open_at_midnight").alias("open")
-    ).join(net.select(key, "day", "at"), [key, "day", "at"], "left_anti")
+    ).join(shuffled(net.select(key, "day", "at")), [key, "day", "at"], "left_anti")
     candidates = counted.unionByName(midnight)
     best = candidates.groupBy(key, "day").agg(
         F.max("open").alias("peak_open"),

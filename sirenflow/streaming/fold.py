@@ -59,3 +59,52 @@ class StateFold:
         query = writer.trigger(availableNow=True).start()
         query.awaitTermination()
         return self.state()
+
+
+class DeltaLog:
+    """Keeps each micro-batch's contribution as its own partition of one table.
+
+    For state that only grows (sets of keys seen), rewriting the whole state
+    each batch is wasted work. Here a batch writes only ``contribute(batch)``
+    into partition ``batch_id`` of ``state_dir/deltas`` (dynamic partition
+    overwrite, so a re-run batch replaces its own partition), then appends its
+    id to the commit log. Readers take the partitions of committed batches.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, contribute: Callable[[DataFrame], DataFrame]):
+        self.spark = spark
+        self.state_dir = state_dir.rstrip("/")
+        self.delta_dir = f"{self.state_dir}/deltas"
+        self.log_dir = f"{self.state_dir}/commits"
+        self.contribute = contribute
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        rows = self.contribute(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(self.delta_dir)
+        )
+        commit = self.spark.createDataFrame([(batch_id,)], "batch_id long")
+        commit.coalesce(1).write.mode("append").parquet(self.log_dir)
+
+    def state(self) -> DataFrame | None:
+        """Rows of every committed batch, or None before the first commit."""
+        try:
+            log = self.spark.read.parquet(self.log_dir).distinct()
+            deltas = self.spark.read.parquet(self.delta_dir)
+        except AnalysisException:
+            return None
+        return deltas.join(F.broadcast(log), "batch_id", "left_semi").drop("batch_id")
+
+    def run(self, stream: DataFrame, checkpoint: str) -> DataFrame | None:
+        """Consume everything available from ``stream``, then return the committed rows."""
+        query = (
+            stream.writeStream.foreachBatch(self)
+            .option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        return self.state()

@@ -1,10 +1,11 @@
 """Streaming jobs over the raw incident feed.
 
 Each job reads raw rows as a stream (any streaming DataFrame with the raw
-schema) and folds micro-batches into a state table with ``StateFold``. The
-folds are exact: late rows (landed weeks after the incident) are not lost to
-a watermark, and a re-run batch changes nothing. Only the rows a batch
-touches are aggregated; the state is merged by key.
+schema). State that is merged by key (latest version, alerts) is folded into
+a versioned table with ``StateFold``; state that only grows (sets of ids per
+hour or window) is kept as per-batch deltas with ``DeltaLog``. Both are
+exact: late rows (landed weeks after the incident) are not lost to a
+watermark, and a re-run batch changes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from sirenflow import schema as S
 from sirenflow.functions import clean_text, safe_int, safe_timestamp
 from sirenflow.plans.ingest import merge_latest, staged_from_latest
 from sirenflow.plans.staging import clean_records, latest_versions
-from sirenflow.streaming.fold import StateFold
+from sirenflow.sources.tables import spread
+from sirenflow.streaming.fold import DeltaLog, StateFold
 
 EPOCH = datetime.datetime(1970, 1, 1)
 LATENESS_HOURS = 48
@@ -43,6 +45,7 @@ def read_raw_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 
 def fold_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Latest-version table after a batch of raw rows (see ``merge_latest``)."""
+    batch = spread(batch, (S.RUN_ID, "cad_incident_id", "incident_datetime", "incident_close_datetime"))
     if state is None:
         return latest_versions(clean_records(batch))
     return merge_latest(state, batch)
@@ -77,17 +80,16 @@ def on_time_hours(batch: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Dat
     return rows.where(F.col("landed") <= deadline).select("borough", "hour_start", "id").distinct()
 
 
-def fold_hours(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    new = on_time_hours(batch)
-    return new if state is None else state.unionByName(new).distinct()
-
-
 def hourly_volume(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
-    """Distinct incidents per borough and hour among rows that landed on time."""
-    state = StateFold(spark, state_dir, fold_hours).run(stream, checkpoint)
+    """Distinct incidents per borough and hour among rows that landed on time.
+
+    Each batch keeps only its own on-time (borough, hour, id) set; the count
+    takes distinct ids over all committed batches.
+    """
+    state = DeltaLog(spark, state_dir, on_time_hours).run(stream, checkpoint)
     if state is None:
         return spark.createDataFrame([], "borough string, hour_start timestamp_ntz, incidents bigint")
-    return state.groupBy("borough", "hour_start").agg(F.count(F.lit(1)).cast("bigint").alias("incidents"))
+    return state.groupBy("borough", "hour_start").agg(F.count_distinct("id").cast("bigint").alias("incidents"))
 
 
 # Long-response alerts --------------------------------------------------------------------
@@ -148,21 +150,18 @@ def surge_memberships(batch: DataFrame, size_minutes: int = 30, slide_minutes: i
     return rows.select("incident_dispatch_area", w.start.alias("window_start"), "id").distinct()
 
 
-def fold_surges(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    new = surge_memberships(batch)
-    return new if state is None else state.unionByName(new).distinct()
-
-
 def area_surges(
     spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str, threshold: int = 8, size_minutes: int = 30
 ) -> DataFrame:
     """(area, window) pairs whose distinct incidents reach ``threshold``."""
-    state = StateFold(spark, state_dir, fold_surges).run(stream, checkpoint)
+    state = DeltaLog(spark, state_dir, surge_memberships).run(stream, checkpoint)
     if state is None:
         return spark.createDataFrame(
             [], "incident_dispatch_area string, window_start timestamp_ntz, window_end timestamp_ntz, incidents bigint"
         )
-    counts = state.groupBy("incident_dispatch_area", "window_start").agg(F.count(F.lit(1)).cast("bigint").alias("incidents"))
+    counts = state.groupBy("incident_dispatch_area", "window_start").agg(
+        F.count_distinct("id").cast("bigint").alias("incidents")
+    )
     return counts.where(F.col("incidents") >= threshold).select(
         "incident_dispatch_area",
         "window_start",
