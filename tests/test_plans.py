@@ -16,13 +16,13 @@ def test_reports_run_without_python(spark, sf001):
 
 
 def test_lookups_are_broadcast(spark, sf001):
-    p = _plan(IncidentTables(spark, sf001).enriched)
+    p = _plan(IncidentTables(spark, sf001, share=False).enriched)
     assert p.count("BroadcastHashJoin") == 3
     assert "SortMergeJoin" not in p
 
 
 def test_version_choice_combines_before_the_shuffle(spark, sf001):
-    p = _plan(IncidentTables(spark, sf001).staged)
+    p = _plan(IncidentTables(spark, sf001, share=False).staged)
     assert "partial_max" in p
     assert "Window" not in p
 
