@@ -68,7 +68,8 @@ def check_staged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly build into a fresh folder; one row per published table with its row count."""
     t = IncidentTables(spark, data_dir)
-    return pipeline.refresh(spark, t.feed, t.call_types, t.dispositions, scratch_path(spark, "reporting"))
+    staged = t.staged if t.share else None
+    return pipeline.refresh(spark, t.feed, t.call_types, t.dispositions, scratch_path(spark, "reporting"), staged)
 
 
 # The nine published reports -----------------------------------------------------

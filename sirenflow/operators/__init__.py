@@ -3,7 +3,7 @@
 from sirenflow.operators.aggregate import count_by, exact_mean_seconds, mean_by, mean_elapsed
 from sirenflow.operators.dedupe import keep_latest
 from sirenflow.operators.filters import conform, exclude_value, where_flags
-from sirenflow.operators.lookup import lookup, prepare_lookup, shuffled, sized_broadcast, unique_codes
+from sirenflow.operators.lookup import hashed, lookup, prepare_lookup, shuffled, sized_broadcast, unique_codes
 from sirenflow.operators.quality import check_accepted_values, check_not_null, check_unique
 from sirenflow.operators.window import period_change, rank_by
 
@@ -15,6 +15,7 @@ __all__ = [
     "count_by",
     "exact_mean_seconds",
     "exclude_value",
+    "hashed",
     "keep_latest",
     "lookup",
     "mean_by",
