@@ -411,3 +411,8 @@ def classify_transport_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_call_type_reclassification(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.reclassification_probability(IncidentTables(spark, data_dir).enriched)
+
+
+def pull_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records landed more than once within one pull (overlapping pages)."""
+    return pulls.repeated_records(IncidentTables(spark, data_dir).pages)

@@ -117,3 +117,16 @@ LEFT JOIN seen s ON f.pull_id = s.pull_id AND f.field = s.field
 
 # Staging over the feed together with every replayed pull.
 UPSERT_STAGED_FROM_PULLS_SQL = stage_sql(f"(SELECT * FROM incident_feed UNION ALL BY NAME ({LAND_API_PULLS_SQL}))")
+
+PULL_REPEATED_RECORDS_SQL = f"""
+WITH walk AS ({PAGE_WALK_SQL}),
+bodies AS (
+  SELECT p.pull_id, p.page_no, p.body FROM api_pages p JOIN walk w
+    ON p.pull_id = w.pull_id AND p.page_no = w.page_no AND p.attempt = w.ok_attempt
+  WHERE w.lands
+),
+recs AS (SELECT pull_id, page_no, unnest(from_json(body, '["JSON"]')) AS rec FROM bodies)
+SELECT pull_id, rec ->> 'cad_incident_id' AS cad_incident_id, CAST(COUNT(*) AS BIGINT) AS occurrences,
+       min(page_no) AS first_page, max(page_no) AS last_page
+FROM recs GROUP BY pull_id, CAST(rec AS VARCHAR) , rec ->> 'cad_incident_id' HAVING COUNT(*) >= 2
+"""

@@ -15,6 +15,7 @@ CASES = [
     (jobs.replace_raw_with_latest_pull, pulls_sql.REPLACE_RAW_WITH_LATEST_PULL_SQL),
     (jobs.pull_page_outcomes, pulls_sql.PULL_PAGE_OUTCOMES_SQL),
     (jobs.record_key_coverage, pulls_sql.RECORD_KEY_COVERAGE_SQL),
+    (jobs.pull_repeated_records, pulls_sql.PULL_REPEATED_RECORDS_SQL),
     (jobs.upsert_staged_from_pulls, pulls_sql.UPSERT_STAGED_FROM_PULLS_SQL),
     (jobs.resume_incremental_staging, staging_sql.STAGE_INCIDENTS_SQL),
     (jobs.seed_lookup_tables, raw_audit_sql.SEED_LOOKUP_TABLES_SQL),
