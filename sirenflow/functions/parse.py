@@ -13,7 +13,7 @@ from sirenflow.functions.text import clean_text
 
 # ISO date, optionally followed by 'T' or a space and a time of day with
 # optional seconds and fraction. Spark's own cast also accepts a bare year,
-# a year-month and a trailing zone, which the raw contract does not.
+# a year-month and a trailing zone, which raw incident records never mean.
 ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
 
 
