@@ -8,8 +8,6 @@ or month), never over raw incidents of a whole borough in one task.
 
 from __future__ import annotations
 
-import datetime
-
 import numpy as np
 import pandas as pd
 
@@ -22,8 +20,8 @@ from sirenflow.operators import exact_mean_seconds, rank_by, shuffled, sized_bro
 from sirenflow.plans.reports import VALIDITY_FLAGS
 from sirenflow.session import ship_package
 
-# Zone-less origin for turning instants into numbers.
-EPOCH = datetime.datetime(1970, 1, 1)
+# Zone-less origin for turning instants into numbers (wall-clock, whatever the session zone).
+EPOCH = "1970-01-01 00:00:00"
 
 RESPONSE = "incident_response_seconds_qy"
 DISPATCH = "dispatch_response_seconds_qy"
@@ -503,7 +501,7 @@ def likely_duplicates(s: DataFrame, max_seconds: int = 120) -> DataFrame:
         "final_call_type",
         "incident_datetime",
         "incident_disposition_code",
-        F.floor(F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("incident_datetime")) / micros).alias("slot"),
+        F.floor(F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("incident_datetime")) / micros).alias("slot"),
     )
     left = base.select(*[F.col(c).alias(f"a_{c}") for c in base.columns])
     right = base.select(

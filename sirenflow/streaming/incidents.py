@@ -10,7 +10,6 @@ watermark, and a re-run batch changes nothing.
 
 from __future__ import annotations
 
-import datetime
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,8 @@ from sirenflow.plans.staging import clean_records, latest_versions
 from sirenflow.sources.tables import spread
 from sirenflow.streaming.fold import DeltaLog, StateFold
 
-EPOCH = datetime.datetime(1970, 1, 1)
+# Zone-less origin for turning instants into numbers (wall-clock, whatever the session zone).
+EPOCH = "1970-01-01 00:00:00"
 LATENESS_HOURS = 48
 ALERT_SECONDS = 1200
 
@@ -72,7 +72,7 @@ def on_time_hours(batch: DataFrame, lateness_hours: int = LATENESS_HOURS) -> Dat
     t = safe_timestamp("incident_datetime")
     rows = batch.select(
         clean_text("borough", upper=True).alias("borough"),
-        F.date_trunc("hour", t).alias("hour_start"),
+        F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0)).alias("hour_start"),
         clean_text("cad_incident_id").alias("id"),
         F.col(S.INGESTION_TIME).alias("landed"),
     ).where(F.col("id").isNotNull() & F.col("hour_start").isNotNull())
@@ -105,7 +105,7 @@ def _alert_rows(batch: DataFrame, threshold: int) -> DataFrame:
     ).where(F.col("cad_incident_id").isNotNull() & (F.col("r") > threshold))
     # Rank key for the reported borough: greatest response, then earliest load, then greatest text.
     rank = F.struct(
-        F.col("r"), (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH), F.col("at"))).alias("early"), F.col("borough")
+        F.col("r"), (-F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), F.col("at"))).alias("early"), F.col("borough")
     )
     return rows.select("cad_incident_id", "at", rank.alias("best"))
 
