@@ -54,14 +54,16 @@ _SHIPPED: set[int] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in the session's Python workers.
+    """Make this package importable in a local session's Python workers.
 
     Grouped pandas functions and Python data sources run inside Python
-    workers, which import this package by name. Where it is not installed
-    on the executors, a zip of it is added to the session once.
+    workers, which import this package by name. On a cluster the package is
+    installed on the executors (or passed with ``--py-files``); a local
+    session gets a zip of it added once, so workers started from any folder
+    find it.
     """
     key = id(spark.sparkContext)
-    if key in _SHIPPED:
+    if key in _SHIPPED or not spark.sparkContext.master.startswith("local"):
         return
     import os
     import shutil
