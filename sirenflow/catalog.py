@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenflow.plans import staging
 from sirenflow.session import checkpoint_dir
@@ -71,12 +74,27 @@ class IncidentTables:
         return f"{checkpoint_dir(self.spark).rstrip('/')}/shared-{digest}"
 
     def _materialized(self, name: str, build) -> DataFrame:
-        path = f"{self._shared_dir}/{name}"
+        """Read the newest written copy of ``name`` for this input, or write one.
+
+        Every writer uses a folder of its own and then records it in a commit
+        folder of its own, so concurrent jobs never overwrite or delete files
+        another job may be reading; readers take the newest commit.
+        """
+        commits = f"{self._shared_dir}/{name}.commits"
         try:
-            return self.spark.read.parquet(path)
+            rows = self.spark.read.parquet(f"{commits}/*").orderBy(F.desc("written_at")).limit(1).collect()
         except AnalysisException:
-            build().write.mode("overwrite").parquet(path)
-            return self.spark.read.parquet(path)
+            rows = []
+        if rows:
+            return self.spark.read.parquet(rows[0]["path"])
+        token = uuid.uuid4().hex
+        path = f"{self._shared_dir}/{name}-{token}"
+        build().write.parquet(path)
+        record = self.spark.createDataFrame(
+            [(path, datetime.datetime.now().isoformat())], "path string, written_at string"
+        )
+        record.coalesce(1).write.parquet(f"{commits}/{token}")
+        return self.spark.read.parquet(path)
 
     @cached_property
     def staged(self) -> DataFrame:
