@@ -4,12 +4,15 @@ A streaming query hands each micro-batch to ``foreachBatch``. ``StateFold``
 combines the batch with the state committed by the previous batch and writes
 the result as a new version, then appends a commit row naming it. Spark's
 checkpoint remembers which batches finished; if a batch runs again after a
-failure, it starts from the commit *before* its own id and overwrites its own
-version, so nothing is lost or applied twice.
+failure, it starts from the commit *before* its own id and writes a fresh
+version folder, so nothing is lost or applied twice and no file is ever
+overwritten.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -46,8 +49,8 @@ class StateFold:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         prev = self._commit_before(batch_id)
         current = self.spark.read.parquet(prev["state"]) if prev else None
-        target = f"{self.state_dir}/state-{batch_id:010d}"
-        self.fold(current, batch).write.mode("overwrite").parquet(target)
+        target = f"{self.state_dir}/state-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        self.fold(current, batch).write.parquet(target)
         commit = self.spark.createDataFrame([(batch_id, target)], "batch_id long, state string")
         commit.coalesce(1).write.mode("append").parquet(self.log_dir)
 
@@ -62,41 +65,41 @@ class StateFold:
 
 
 class DeltaLog:
-    """Keeps each micro-batch's contribution as its own partition of one table.
+    """Keeps each micro-batch's contribution as its own folder.
 
     For state that only grows (sets of keys seen), rewriting the whole state
     each batch is wasted work. Here a batch writes only ``contribute(batch)``
-    into partition ``batch_id`` of ``state_dir/deltas`` (dynamic partition
-    overwrite, so a re-run batch replaces its own partition), then appends its
-    id to the commit log. Readers take the partitions of committed batches.
+    to a new folder and appends a commit row naming it. A batch run again
+    after a failure writes another folder; readers take one folder per batch
+    id (the newest commit), so a re-run batch counts once.
     """
 
     def __init__(self, spark: SparkSession, state_dir: str, contribute: Callable[[DataFrame], DataFrame]):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
-        self.delta_dir = f"{self.state_dir}/deltas"
         self.log_dir = f"{self.state_dir}/commits"
         self.contribute = contribute
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = self.contribute(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.delta_dir)
+        target = f"{self.state_dir}/delta-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        self.contribute(batch).write.parquet(target)
+        commit = self.spark.createDataFrame(
+            [(batch_id, target, time.time_ns())], "batch_id long, path string, written_ns long"
         )
-        commit = self.spark.createDataFrame([(batch_id,)], "batch_id long")
         commit.coalesce(1).write.mode("append").parquet(self.log_dir)
 
     def state(self) -> DataFrame | None:
-        """Rows of every committed batch, or None before the first commit."""
+        """Rows of every committed batch, or None before the first commit.
+
+        Only folder names (one per batch) reach the driver, never rows.
+        """
         try:
-            log = self.spark.read.parquet(self.log_dir).distinct()
-            deltas = self.spark.read.parquet(self.delta_dir)
+            log = self.spark.read.parquet(self.log_dir)
         except AnalysisException:
             return None
-        return deltas.join(F.broadcast(log), "batch_id", "left_semi").drop("batch_id")
+        chosen = log.groupBy("batch_id").agg(F.max_by("path", "written_ns").alias("path"))
+        paths = [r["path"] for r in chosen.collect()]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def run(self, stream: DataFrame, checkpoint: str) -> DataFrame | None:
         """Consume everything available from ``stream``, then return the committed rows."""
