@@ -27,8 +27,13 @@ def test_version_choice_combines_before_the_shuffle(spark, sf001):
     assert "Window" not in p
 
 
-def test_parquet_scan_prunes_columns(spark, sf001):
-    t = IncidentTables(spark, sf001)
-    df = t.feed.select("cad_incident_id", "borough").where("borough = 'BRONX'")
-    p = df._jdf.queryExecution().executedPlan().toString()
-    assert "incident_close_datetime" not in p.split("ReadSchema")[-1].split("\n")[0] or "ReadSchema" not in p
+def test_parquet_scan_prunes_columns_and_pushes_filters(spark, sf001):
+    from sirenflow.sources import tables
+
+    feed = tables.read_table(spark, tables.table_path(sf001, tables.FEED))
+    p = _plan(feed.select("cad_incident_id", "borough").where("borough = 'BRONX'"))
+    scan = [line for line in p.split("\n") if "FileScan parquet" in line][0]
+    schema = scan.split("ReadSchema: ")[1]
+    assert "cad_incident_id" in schema and "borough" in schema
+    assert "incident_close_datetime" not in schema
+    assert "EqualTo(borough,BRONX)" in scan
