@@ -106,4 +106,4 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
             data = [None if t is None else decode(np.frombuffer(t, "<u4").tolist()) for t in tokens]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(data, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return map_batches(encoded, decoded, encoded.withColumn("decoded", F.lit(b"")).schema)
+    return map_batches(encoded, decoded, encoded.withColumn("decoded", F.lit(None).cast("binary")).schema)

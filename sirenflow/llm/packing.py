@@ -102,7 +102,9 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     fits = F.coalesce(F.col(length).between(1, capacity), F.lit(False))
     size = F.when(fits, F.col(length).cast("int")).otherwise(0)
     tie = F.xxhash64(*[c for c, t in items.dtypes if not t.startswith(("map", "variant"))])
-    ranked = items.withColumns({"_size": size, "_tie": tie}).repartitionByRange("_size", "_tie").sortWithinPartitions("_size", "_tie")
+    # Written first: the range sort reads its input twice, once for its bounds.
+    sized = stored(items.withColumns({"_size": size, "_tie": tie}), "sized")
+    ranked = sized.repartitionByRange("_size", "_tie").sortWithinPartitions("_size", "_tie")
     ranked = stored(ranked.drop("_tie").withColumn("_row", F.monotonically_increasing_id()), "ranked-by-length")
     part = F.shiftright("_row", 33)
     # Rows are sorted by length, so this has one row per length and per partition at most.
@@ -124,5 +126,5 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
             sequence, offset = pa.array(found[:, 1] + rank - found[:, 0], mask=none), pa.array(found[:, 2], mask=none)
             yield pa.RecordBatch.from_arrays([*kept.columns, sequence, offset], [*kept.schema.names, "sequence_id", "offset"])
 
-    schema = ranked.drop("_size", "_row").withColumns({"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema
+    schema = ranked.drop("_size", "_row").withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
     return map_batches(ranked, place, schema)

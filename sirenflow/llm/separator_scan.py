@@ -53,7 +53,7 @@ def document_lengths(spark: SparkSession, folder: str, end_id: int, id_bytes: in
     tails = found.select("path", "last", F.size("ends").alias("n"), F.try_element_at("ends", F.lit(-1)).alias("end"))
     tails = tails.groupBy("path").agg(F.max("last").alias("end"), F.sum("n").alias("position"), F.coalesce(F.max("end"), F.lit(0)).alias("start"))
 
-    ends = found.join(carried, ["path", "first"]).select(
+    ends = found.where(F.size("ends") > 0).join(carried, ["path", "first"]).select(
         "path", "seen", F.posexplode(F.arrays_zip("ends", F.concat(F.array("start"), F.slice("ends", 1, F.greatest(F.size("ends") - 1, F.lit(0))))))
     )
     closed = ends.select("path", (F.col("seen") + F.col("pos")).alias("position"), F.col("col")["1"].alias("start"), F.col("col")["ends"].alias("end"))
