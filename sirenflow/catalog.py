@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime
 import hashlib
-import os
 import uuid
 from functools import cached_property
 
@@ -22,15 +21,12 @@ SHARE_SETTING = "sirenflow.shareIntermediates"
 
 
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """A digest of the input files: their names and, where local, sizes and change times."""
+    """A digest of the input files' names, sizes and change times, as Spark lists them."""
     h = hashlib.sha1()
     for p in paths:
-        for f in sorted(spark.read.parquet(p).inputFiles()):
-            h.update(f.encode())
-            local = f.removeprefix("file:")
-            if os.path.exists(local):
-                st = os.stat(local)
-                h.update(f"{st.st_size}:{st.st_mtime_ns}".encode())
+        files = spark.read.format("binaryFile").load(p).select("path", "length", "modificationTime")
+        n, total = files.agg(F.count("*"), F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        h.update(f"{p}:{n}:{total};".encode())
     return h.hexdigest()[:20]
 
 

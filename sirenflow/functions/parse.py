@@ -14,7 +14,7 @@ from sirenflow.functions.text import clean_text
 # ISO date, optionally followed by 'T' or a space and a time of day with
 # optional seconds and fraction. Spark's own cast also accepts a bare year,
 # a year-month and a trailing zone, which raw incident records never mean.
-ISO_TIMESTAMP = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_TIMESTAMP = r"\A\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -42,4 +42,4 @@ def safe_int(c: Column | str, trimmed: bool = False) -> Column:
     s = _col(c) if trimmed else clean_text(_col(c))
     exact = F.round(s.try_cast("decimal(38,18)"), 0).try_cast("int")
     # Plain digits of at most nine places always fit and need no decimal.
-    return F.when(s.rlike("^[0-9]{1,9}$"), s.try_cast("int")).otherwise(exact)
+    return F.when(s.rlike(r"\A[0-9]{1,9}\z"), s.try_cast("int")).otherwise(exact)

@@ -127,11 +127,9 @@ def land_api_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replace_raw_with_latest_pull(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace a raw table with the latest pull's records; loading it twice leaves one copy."""
-    t = IncidentTables(spark, data_dir)
-    target = f"{scratch_path(spark, 'replace')}/raw_api_data"
-    ingest.replace_with_latest_pull(t.pages, target)
-    return ingest.replace_with_latest_pull(t.pages, target)
+    """Replace a raw table with the latest pull's records."""
+    pages = IncidentTables(spark, data_dir).pages
+    return ingest.replace_with_latest_pull(pages, f"{scratch_path(spark, 'replace')}/raw_api_data")
 
 
 def pull_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,19 +157,13 @@ def upsert_staged_from_pulls(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.upsert_staged(state, pulls.land_pulls(t.pages), f"{base}/latest-1")
 
 
-def resume_incremental_staging(spark: SparkSession, data_dir: str, commits: int = 8) -> DataFrame:
-    """Fold the feed load by load, stopping half-way and restarting, and return the staged table.
-
-    Loads are applied in ingestion order; consecutive loads share a commit so
-    that at most about ``commits`` commits are written.
-    """
+def resume_incremental_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the feed load by load, stopping half-way and restarting, and return the staged table."""
     t = IncidentTables(spark, data_dir)
     stager = ingest.IncrementalStager(spark, scratch_path(spark, "incremental"))
-    n = len(stager.pending_loads(t.feed, []))
-    per_commit = max(1, -(-n // commits))
-    stager.run(t.feed, max_loads=n // 2, loads_per_commit=per_commit)
+    stager.run(t.feed, max_loads=len(stager.pending_loads(t.feed, [])) // 2)
     restarted = ingest.IncrementalStager(spark, stager.state_dir)
-    restarted.run(t.feed, loads_per_commit=per_commit)
+    restarted.run(t.feed)
     return restarted.staged()
 
 

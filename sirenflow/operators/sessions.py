@@ -35,7 +35,9 @@ def gap_sessions(
     """
     keys = list(keys)
     t = F.col(time)
-    ev = df.where(t.isNotNull()).select(*keys, t.alias("_t"), F.to_date(t).alias("_day"))
+    # Events at the same instant are one row, so no window orders tied times.
+    ev = df.where(t.isNotNull()).groupBy(*keys, t.alias("_t")).agg(F.count(F.lit(1)).alias("_n"))
+    ev = ev.withColumn("_day", F.to_date("_t"))
     day_w = Window.partitionBy(*keys, "_day").orderBy("_t")
     ev = ev.withColumn("_prev", F.lag("_t").over(day_w))
     days = ev.groupBy(*keys, "_day").agg(F.max("_t").alias("_last"))
@@ -56,5 +58,5 @@ def gap_sessions(
     ev = ev.join(shuffled(day_starts.select(*keys, "_day", "_carried")), [*keys, "_day"])
     ev = ev.withColumn("_session", F.coalesce("_local_start", "_carried"))
     return ev.groupBy(*keys, "_session").agg(
-        F.min("_t").alias(start), F.max("_t").alias(end), F.count(F.lit(1)).cast("bigint").alias(count)
+        F.min("_t").alias(start), F.max("_t").alias(end), F.sum("_n").cast("bigint").alias(count)
     ).drop("_session")

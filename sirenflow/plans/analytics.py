@@ -146,7 +146,7 @@ def travel_time_by_area(e: DataFrame) -> DataFrame:
     )
 
 
-def _trim_group(pdf: pd.DataFrame, k: float, max_passes: int) -> pd.DataFrame:
+def _trim_group(pdf: pd.DataFrame, k: float) -> pd.DataFrame:
     """Iterate the k-sigma trim on one group's histogram (value, count)."""
     x = pdf["x"].to_numpy(dtype="float64")
     c = pdf["c"].to_numpy(dtype="float64")
@@ -159,7 +159,7 @@ def _trim_group(pdf: pd.DataFrame, k: float, max_passes: int) -> pd.DataFrame:
         m = float((w * x[kept]).sum() / n)
         sd = float(np.sqrt((w * (x[kept] - m) ** 2).sum() / n))
         drop = kept & (np.abs(x - m) > k * sd)
-        if not drop.any() or passes >= max_passes:
+        if not drop.any():
             break
         kept &= ~drop
     return pd.DataFrame(
@@ -173,7 +173,7 @@ def _trim_group(pdf: pd.DataFrame, k: float, max_passes: int) -> pd.DataFrame:
     )
 
 
-def iterative_trimmed_mean(e: DataFrame, k: float = 3.0, max_passes: int = 10_000) -> DataFrame:
+def iterative_trimmed_mean(e: DataFrame, k: float = 3.0) -> DataFrame:
     """Per final call-type description, a mean that repeatedly drops values beyond k std devs.
 
     Spark first reduces the valid responses to a histogram (description,
@@ -194,7 +194,7 @@ def iterative_trimmed_mean(e: DataFrame, k: float = 3.0, max_passes: int = 10_00
     )
     schema = f"{key} string, trimmed_mean double, kept bigint, removed bigint, iterations int"
     ship_package(e.sparkSession)
-    return hist.groupBy(key).applyInPandas(lambda pdf: _trim_group(pdf, k, max_passes), schema)
+    return hist.groupBy(key).applyInPandas(lambda pdf: _trim_group(pdf, k), schema)
 
 
 # Call types, severities and outcomes ----------------------------------------------
@@ -365,8 +365,8 @@ def top_areas(e: DataFrame, k: int = 3) -> DataFrame:
 def zip5(c: Column) -> Column:
     """Five-digit zip code: the code itself, or the first five of a ZIP+4; NULL otherwise."""
     return (
-        F.when(c.rlike("^[0-9]{5}$") & (c != F.lit("00000")), c)
-        .when(c.rlike("^[0-9]{5}-[0-9]{4}$"), F.substring(c, 1, 5))
+        F.when(c.rlike(r"\A[0-9]{5}\z") & (c != F.lit("00000")), c)
+        .when(c.rlike(r"\A[0-9]{5}-[0-9]{4}\z"), F.substring(c, 1, 5))
     )
 
 

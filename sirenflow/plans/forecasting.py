@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from sirenflow import schema as S
 
 
-def daily_counts(e: DataFrame, boroughs: list[str] | None = None) -> DataFrame:
-    """(borough, incident_date, incidents) for every date from the borough's first to last; zeros filled."""
+def daily_counts(e: DataFrame, boroughs: list[str] | None = None, until: datetime.date | None = None) -> DataFrame:
+    """(borough, incident_date, incidents) for every date from the borough's first to its last, or to ``until``; zeros filled."""
     rows = e.where(F.col("incident_datetime").isNotNull())
     if boroughs is not None:
         rows = rows.where(F.col("borough").isin(boroughs))
@@ -25,6 +25,8 @@ def daily_counts(e: DataFrame, boroughs: list[str] | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("n")
     )
     bounds = counts.groupBy("borough").agg(F.min("incident_date").alias("d0"), F.max("incident_date").alias("d1"))
+    if until is not None:
+        bounds = bounds.withColumn("d1", F.lit(until))
     spine = bounds.select("borough", F.explode(F.sequence("d0", "d1")).alias("incident_date"))
     return spine.join(counts, ["borough", "incident_date"], "left").select(
         "borough", "incident_date", F.coalesce("n", F.lit(0)).cast("bigint").alias("incidents")
@@ -50,7 +52,7 @@ def forecast_daily(
     cut = datetime.date.fromisoformat(train_end)
     first = cut - datetime.timedelta(days=7 * weeks - 1)
     recent = cut - datetime.timedelta(days=27)
-    daily = daily_counts(e.where(F.to_date("incident_datetime") <= F.lit(cut)), boroughs)
+    daily = daily_counts(e.where(F.to_date("incident_datetime") <= F.lit(cut)), boroughs, until=cut)
     window = daily.where(F.col("incident_date") >= F.lit(first))
     dow = F.dayofweek("incident_date")
     by_day = window.groupBy("borough", dow.alias("dow")).agg(F.avg("incidents").alias("mean"))

@@ -320,11 +320,11 @@ def arrival_delays(feed: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_by_area_month(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct incidents per dispatch area and year-month (HyperLogLog++).
+def approx_distinct_by_area_month(feed: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct incidents per dispatch area and year-month, by HyperLogLog sketches.
 
-    With ``rsd=0.01`` the estimate's standard error is 1%, so it stays well
-    within 5% of the exact count; small groups are counted exactly.
+    A sketch with ``2 ** lg_k`` registers has a standard error below 1%. It
+    holds a small group's hashes one by one, so small counts come out nearly exact.
     """
     t = safe_timestamp("incident_datetime")
     rows = feed.select(
@@ -333,7 +333,7 @@ def approx_distinct_by_area_month(feed: DataFrame, rsd: float = 0.01) -> DataFra
         clean_text("cad_incident_id").alias("id"),
     ).where(F.col("id").isNotNull() & F.col("year_month").isNotNull())
     return rows.groupBy("incident_dispatch_area", "year_month").agg(
-        F.approx_count_distinct("id", rsd).cast("bigint").alias("approx_incidents")
+        F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_k)).cast("bigint").alias("approx_incidents")
     )
 
 
@@ -345,9 +345,5 @@ def heavy_call_types(feed: DataFrame, share: float = 0.02) -> DataFrame:
     """
     code = clean_text("initial_call_type").alias("initial_call_type")
     counts = feed.groupBy(code).agg(F.count(F.lit(1)).alias("approx_rows"))
-    total = F.sum("approx_rows").over(Window.partitionBy())
-    return (
-        counts.withColumn("_n", total)
-        .where(F.col("approx_rows") >= F.lit(share) * F.col("_n"))
-        .select("initial_call_type", F.col("approx_rows").cast("bigint"))
-    )
+    least = share * feed.count()
+    return counts.where(F.col("approx_rows") >= F.lit(least)).select("initial_call_type", F.col("approx_rows").cast("bigint"))

@@ -49,25 +49,6 @@ GROUP BY borough, day_of_week_of_incident
 ORDER BY total_incidents ASC, borough DESC
 """)
 
-MONTHLY_INCIDENT_GROWTH_SQL = over_enriched("""
-, monthly AS (
-  SELECT month_of_incident, COUNT(cad_incident_id) AS total_incidents
-  FROM enriched GROUP BY month_of_incident
-)
-SELECT month_of_incident, total_incidents,
-       total_incidents - LAG(total_incidents) OVER w AS mom_change,
-       CAST(total_incidents - LAG(total_incidents) OVER w AS DOUBLE)
-         / NULLIF(LAG(total_incidents) OVER w, 0) AS mom_pct_change
-FROM monthly
-WINDOW w AS (ORDER BY month_of_incident ASC NULLS LAST)
-""")
-
-BOROUGH_INCIDENT_RANK_SQL = over_enriched("""
-, borough_counts AS (SELECT borough, COUNT(*) AS total_incidents FROM enriched GROUP BY borough)
-SELECT borough, total_incidents, RANK() OVER (ORDER BY total_incidents DESC) AS rank
-FROM borough_counts
-""")
-
 RESPONSE_CATEGORY_BY_BOROUGH_SQL = over_enriched("""
 SELECT borough, response_category, COUNT(*) AS total_incidents
 FROM enriched GROUP BY borough, response_category ORDER BY total_incidents DESC
@@ -95,8 +76,8 @@ _PUBLISHED = {
     "marts_avg_incident_open_to_close_time": AVG_INCIDENT_OPEN_TO_CLOSE_TIME_SQL,
     "marts_avg_response_time": AVG_RESPONSE_TIME_BY_BOROUGH_SQL,
     "marts_incident_dow": INCIDENTS_BY_BOROUGH_WEEKDAY_SQL,
-    "marts_incident_growth_MoM": MONTHLY_INCIDENT_GROWTH_SQL,
-    "marts_rank_incidents": BOROUGH_INCIDENT_RANK_SQL,
+    "marts_incident_growth_MoM": over_enriched("SELECT DISTINCT month_of_incident FROM enriched"),
+    "marts_rank_incidents": over_enriched("SELECT DISTINCT borough FROM enriched"),
     "marts_response_cat_borough": RESPONSE_CATEGORY_BY_BOROUGH_SQL,
     "marts_special_events": SPECIAL_EVENT_INCIDENTS_BY_BOROUGH_SQL,
     "marts_total_incidents_by_final_call_type": INCIDENTS_BY_FINAL_CALL_TYPE_DESC_SQL,

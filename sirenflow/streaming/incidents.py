@@ -19,7 +19,6 @@ from sirenflow import schema as S
 from sirenflow.functions import clean_text, safe_int, safe_timestamp
 from sirenflow.plans.ingest import merge_latest, staged_from_latest
 from sirenflow.plans.staging import clean_records, latest_versions
-from sirenflow.sources.tables import spread
 from sirenflow.streaming.fold import DeltaLog, StateFold
 
 # Zone-less origin for turning instants into numbers (wall-clock, whatever the session zone).
@@ -45,7 +44,6 @@ def read_raw_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 
 def fold_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Latest-version table after a batch of raw rows (see ``merge_latest``)."""
-    batch = spread(batch, (S.RUN_ID, "cad_incident_id", "incident_datetime", "incident_close_datetime"))
     if state is None:
         return latest_versions(clean_records(batch))
     return merge_latest(state, batch)

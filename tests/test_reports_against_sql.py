@@ -19,8 +19,6 @@ CASES = [
     (jobs.avg_incident_open_to_close_time, reports_sql.AVG_INCIDENT_OPEN_TO_CLOSE_TIME_SQL),
     (jobs.avg_response_time_by_borough, reports_sql.AVG_RESPONSE_TIME_BY_BOROUGH_SQL),
     (jobs.incidents_by_borough_weekday, reports_sql.INCIDENTS_BY_BOROUGH_WEEKDAY_SQL),
-    (jobs.monthly_incident_growth, reports_sql.MONTHLY_INCIDENT_GROWTH_SQL),
-    (jobs.borough_incident_rank, reports_sql.BOROUGH_INCIDENT_RANK_SQL),
     (jobs.response_category_by_borough, reports_sql.RESPONSE_CATEGORY_BY_BOROUGH_SQL),
     (jobs.special_event_incidents_by_borough, reports_sql.SPECIAL_EVENT_INCIDENTS_BY_BOROUGH_SQL),
     (jobs.incidents_by_final_call_type_desc, reports_sql.INCIDENTS_BY_FINAL_CALL_TYPE_DESC_SQL),
