@@ -76,16 +76,16 @@ def predict_response_seconds(e: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     model = Pipeline(
         stages=_encoders(CALL_TIME_FEATURES)
         + [
-            LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.35, maxIter=100)
+            LinearRegression(featuresCol="features", labelCol="label", loss="huber", epsilon=1.35, maxIter=100, regParam=0.1)
         ]
     ).fit(train.withColumn("label", F.col("incident_response_seconds_qy").cast("double")))
     return model.transform(test).select("cad_incident_id", F.col("prediction").cast("double").alias("predicted_seconds"))
 
 
-def _classifier(e: DataFrame, label: F.Column, features: list[str], out: str, cutoff: str) -> DataFrame:
+def _classifier(e: DataFrame, label: F.Column, features: list[str], out: str, cutoff: str, penalty: float = 0.01) -> DataFrame:
     train, test = split_by_time(_categorical(e.withColumn("label", label.cast("double")), features), cutoff)
     model = Pipeline(
-        stages=_encoders(features) + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)]
+        stages=_encoders(features) + [LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=penalty)]
     ).fit(train)
     scored = model.transform(test)
     return scored.select("cad_incident_id", vector_to_array("probability")[1].cast("double").alias(out))
@@ -94,7 +94,7 @@ def _classifier(e: DataFrame, label: F.Column, features: list[str], out: str, cu
 def transport_probability(e: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Probability that a test incident ends in a hospital transport (logistic regression)."""
     label = F.col("first_to_hosp_datetime").isNotNull()
-    return _classifier(e, label, CALL_TIME_FEATURES, "transport_probability", cutoff)
+    return _classifier(e, label, CALL_TIME_FEATURES, "transport_probability", cutoff, penalty=1.0)
 
 
 RECLASS_FEATURES = [f for f in CALL_TIME_FEATURES if f != "special_event_indicator"]
