@@ -55,6 +55,10 @@ class IncidentTables:
     def pages(self) -> DataFrame:
         return tables.read_pages(self.spark, self.data_dir)
 
+    @cached_property
+    def pull_totals(self) -> DataFrame:
+        return tables.read_table(self.spark, tables.table_path(self.data_dir, tables.PULL_TOTALS))
+
     @cached_property
     def call_types(self) -> DataFrame:
         return tables.read_call_types(self.spark, self.data_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenflow import schema as S
 from sirenflow.catalog import IncidentTables
 from sirenflow.plans import (
     analytics,
@@ -27,7 +28,7 @@ from sirenflow.plans import (
 )
 from sirenflow.session import scratch_path
 from sirenflow.sources import pulls, sinks
-from sirenflow.sources.tables import FEED, table_path
+from sirenflow.sources.tables import FEED, read_lookup, table_path
 from sirenflow.streaming import incidents as stream
 
 
@@ -132,6 +133,29 @@ def replace_raw_with_latest_pull(spark: SparkSession, data_dir: str) -> DataFram
     return ingest.replace_with_latest_pull(pages, f"{scratch_path(spark, 'replace')}/raw_api_data")
 
 
+def ingest_and_publish_reports(spark: SparkSession, data_dir: str, call_types_csv: str | None = None, dispositions_csv: str | None = None) -> DataFrame:
+    """The daily run, from logged pulls to reports under fixed names; returns what readers then find.
+
+    The pulls are appended to the raw table, and those that ended early are
+    written beside it with what they landed. Lookups come from the stored
+    tables, or from CSV files where their paths are given.
+    """
+    t = IncidentTables(spark, data_dir)
+    base = scratch_path(spark, "daily")
+    sinks.attach_raw(spark, f"{base}/raw_api_data", table_path(data_dir, FEED))
+    raw = sinks.load_raw(pulls.land_pulls(t.pages), f"{base}/raw_api_data", mode="append")
+    sinks.publish(ingest.failed_pulls(t.pages), f"{base}/failed_pulls")
+    calls = read_lookup(spark, call_types_csv, S.CALL_TYPE_CODE, S.CALL_TYPE_DESCRIPTION) if call_types_csv else t.call_types
+    outcomes = read_lookup(spark, dispositions_csv, S.DISPOSITION_CODE, S.DISPOSITION_DESCRIPTION) if dispositions_csv else t.dispositions
+    pipeline.refresh(spark, raw, calls, outcomes, f"{base}/reporting")
+    return pipeline.published_measures(spark, f"{base}/reporting")
+
+
+def audit_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = IncidentTables(spark, data_dir)
+    return pulls.pull_losses(t.pages, t.pull_totals)
+
+
 def pull_page_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return pulls.pull_outcomes(IncidentTables(spark, data_dir).pages)
 
@@ -167,6 +191,24 @@ def resume_incremental_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return restarted.staged()
 
 
+def withdraw_load(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """Take a bad load (by default the largest) out of the raw and the staged table; returns the staged rows."""
+    t = IncidentTables(spark, data_dir)
+    base = scratch_path(spark, "withdraw")
+    raw = sinks.attach_raw(spark, f"{base}/raw_api_data", table_path(data_dir, FEED))
+    stager = ingest.IncrementalStager(spark, f"{base}/state")
+    stager.run(raw)
+    run_id = run_id or ingest.largest_load(raw)
+    if run_id is not None:
+        sinks.withdraw_run(spark, f"{base}/raw_api_data", run_id)
+        stager.withdraw(run_id)
+    return sinks.publish(stager.staged(), f"{base}/{S.STAGED_TABLE}")
+
+
+def staged_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.changes_by_load(IncidentTables(spark, data_dir).feed)
+
+
 # Raw-feed audits ------------------------------------------------------------------
 
 
@@ -336,6 +378,10 @@ def peak_concurrent_open_incidents(spark: SparkSession, data_dir: str) -> DataFr
     return timeline.peak_concurrency(IncidentTables(spark, data_dir).staged)
 
 
+def response_time_by_open_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return timeline.response_by_open_incidents(IncidentTables(spark, data_dir).staged)
+
+
 def area_activity_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.activity_episodes(IncidentTables(spark, data_dir).staged)
 
@@ -385,6 +431,10 @@ def incident_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.version_history(IncidentTables(spark, data_dir).feed)
 
 
+def monthly_count_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.monthly_revisions(IncidentTables(spark, data_dir).feed)
+
+
 def forecast_daily_volume_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_daily(IncidentTables(spark, data_dir).enriched)
 

@@ -2,13 +2,90 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow import schema as S
+from sirenflow.operators import keep_latest
+from sirenflow.operators.lookup import sized_broadcast
 from sirenflow.plans.staging import clean_records
 
 
+def _winners(rows: DataFrame, step: str) -> DataFrame:
+    """Per incident id and ``step`` with rows of it: the staging winners after and before that step.
+
+    Columns: cad_incident_id, the step, ``now`` and ``before`` (the staged
+    columns but the id; ``before`` is NULL at an id's first step). Each step is
+    first reduced to one version per id, so repeated rows and a hot id, such as
+    NULL, never reach the window.
+    """
+    rest = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id" and c not in S.VERSION_ORDER]
+    best = rows.groupBy("cad_incident_id", step).agg(F.max(F.struct(*S.VERSION_ORDER, *rest)).alias("v"))
+    upto = Window.partitionBy("cad_incident_id").orderBy(step)
+    return best.select(
+        "cad_incident_id",
+        step,
+        F.max("v").over(upto.rowsBetween(Window.unboundedPreceding, 0)).alias("now"),
+        F.max("v").over(upto.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+
+
+def _is_staged(version: str) -> Column:
+    """Whether an incident with this winning version is in the staged table."""
+    return F.coalesce(F.col(version)["borough"] != S.UNKNOWN_BOROUGH, F.lit(False))
+
+
+def changes_by_load(feed: DataFrame) -> DataFrame:
+    """Per load: how many staged incidents it created, replaced and removed.
+
+    Loads apply in the order of their least ingestion time, then run id. An
+    incident is removed when its winning version turns to an unknown or NULL
+    borough, and created again when it comes back. Every load has a row, also
+    one that changes nothing.
+    """
+    loads = feed.groupBy(S.RUN_ID).agg(F.min(S.INGESTION_TIME).alias(S.INGESTION_TIME))
+    order = loads.select(S.RUN_ID, F.struct(S.INGESTION_TIME, S.RUN_ID).alias("load"))
+    # One version per id and load, before the load's place is joined.
+    versions = keep_latest(clean_records(feed, keep=(S.RUN_ID,)), [S.RUN_ID, "cad_incident_id"], S.VERSION_ORDER)
+    steps = _winners(versions.join(sized_broadcast(order), S.RUN_ID), "load")
+    now, before = _is_staged("now"), _is_staged("before")
+    changes = steps.groupBy(F.col("load")[S.RUN_ID].alias(S.RUN_ID)).agg(
+        F.count_if(now & ~before).alias("created"),
+        F.count_if(now & before & ~F.col("now").eqNullSafe(F.col("before"))).alias("replaced"),
+        F.count_if(~now & before).alias("removed"),
+    )
+    return loads.join(changes, S.RUN_ID)
+
+
+def monthly_revisions(feed: DataFrame) -> DataFrame:
+    """Incidents per borough and month as published at the end of each load month, with the change since.
+
+    A publication shows the staged table of all rows loaded before its month's
+    end. A winner that changes takes one incident from its old month and adds
+    one to its new month, so no publication is staged anew.
+    """
+    load_month = F.trunc(S.INGESTION_TIME, "month")
+    published = [r[0] for r in feed.select(load_month).distinct().collect()]  # one date per calendar month
+    rows = clean_records(feed, keep=(S.INGESTION_TIME,)).withColumn("published_month", load_month)
+    steps = _winners(rows, "published_month").where(~F.col("now").eqNullSafe(F.col("before")))
+
+    def counted(version: str, by: int) -> DataFrame:
+        v = F.col(version)
+        return steps.where(_is_staged(version)).select(
+            "published_month", v["borough"].alias("borough"), F.trunc(v["incident_datetime"], "month").alias("incident_month"), F.lit(by).alias("d")
+        )
+
+    keys = ["published_month", "borough", "incident_month"]
+    moves = counted("now", 1).unionByName(counted("before", -1)).groupBy(*keys).agg(F.sum("d").alias("d"))
+    # A borough's month has a row in every publication, also one that leaves it as it was.
+    months = F.explode(F.array(*map(F.lit, published)).cast("array<date>")).alias("published_month")
+    still = moves.select("borough", "incident_month").distinct().select(months, "borough", "incident_month", F.lit(0).alias("d"))
+    revised = moves.unionByName(still).groupBy(*keys).agg(F.sum("d").alias("revision"))
+    upto = Window.partitionBy("borough", "incident_month").orderBy("published_month")
+    totals = revised.select(*keys, F.sum("revision").over(upto).alias("total_incidents"), "revision")
+    return totals.where((F.col("total_incidents") > 0) | (F.col("revision") != 0))
+
+
 def version_history(feed: DataFrame) -> DataFrame:
     """One row per cleaned version that was ever current, with the loads during which it was.
 
@@ -18,15 +95,9 @@ def version_history(feed: DataFrame) -> DataFrame:
     load that made it win (``valid_from``) until the load that superseded it
     (``valid_to``, NULL while current). Rows without an id are left out.
 
-    Versions of one id are few, so the running winner is a window per id;
-    winners are collapsed per load first, which keeps repeated rows out of it.
     """
-    rest = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id" and c not in S.VERSION_ORDER]
     rows = clean_records(feed, keep=(S.INGESTION_TIME,)).where(F.col("cad_incident_id").isNotNull())
-    packed = F.struct(*S.VERSION_ORDER, *rest)
-    per_load = rows.groupBy("cad_incident_id", S.INGESTION_TIME).agg(F.max(packed).alias("v"))
-    upto = Window.partitionBy("cad_incident_id").orderBy(S.INGESTION_TIME).rowsBetween(Window.unboundedPreceding, 0)
-    running = per_load.select("cad_incident_id", S.INGESTION_TIME, F.max("v").over(upto).alias("current"))
+    running = _winners(rows, S.INGESTION_TIME).withColumnRenamed("now", "current")
     spans = running.groupBy("cad_incident_id", "current").agg(F.min(S.INGESTION_TIME).alias("valid_from"))
     nxt = F.lead("valid_from").over(Window.partitionBy("cad_incident_id").orderBy("valid_from"))
     seq = F.row_number().over(Window.partitionBy("cad_incident_id").orderBy("valid_from"))

@@ -7,14 +7,14 @@ on the map side, so repeated rows and hot values never reach one task whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow import schema as S
 from sirenflow.functions import clean_text, is_blank, safe_int, safe_timestamp
 from sirenflow.plans.staging import clean_records, latest_versions
-from sirenflow.operators import shuffled
-from sirenflow.session import scratch_path
 
 
 def _parsed(raw_field: str, value: Column) -> Column:
@@ -128,13 +128,13 @@ def exact_duplicates(feed: DataFrame) -> DataFrame:
     )
 
 
-def _one_row(metrics: dict[str, DataFrame]) -> DataFrame:
-    """Combine single-value DataFrames (one column ``v``) into one row, one column each."""
-    parts = [df.select(F.lit(name).alias("metric"), F.col("v").cast("bigint").alias("v")) for name, df in metrics.items()]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.agg(*[F.max(F.when(F.col("metric") == n, F.col("v"))).alias(n) for n in metrics])
+def _one_row(*counts: DataFrame) -> DataFrame:
+    """Join one-row tables of counts into one row, each computed once."""
+    stacked = [
+        df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("v")) for c in df.columns]))) for df in counts
+    ]
+    names = [c for df in counts for c in df.columns]
+    return reduce(DataFrame.unionByName, stacked).agg(*[F.max(F.when(F.col("metric") == n, F.col("v"))).alias(n) for n in names])
 
 
 def reconciliation(feed: DataFrame) -> DataFrame:
@@ -155,15 +155,9 @@ def reconciliation(feed: DataFrame) -> DataFrame:
         F.count(F.when(dropped, 1)).alias("dropped_borough"),
         F.count(F.when(~dropped, 1)).alias("staged_rows"),
     )
-    return _one_row(
-        {
-            "raw_rows": raw_counts.select(F.col("raw_rows").alias("v")),
-            "distinct_raw_rows": feed.select(*S.RAW_FIELDS).distinct().agg(F.count(F.lit(1)).alias("v")),
-            "null_id_rows": raw_counts.select(F.col("null_id_rows").alias("v")),
-            "id_groups": groups.select(F.col("id_groups").alias("v")),
-            "dropped_borough": groups.select(F.col("dropped_borough").alias("v")),
-            "staged_rows": groups.select(F.col("staged_rows").alias("v")),
-        }
+    distinct = feed.select(*S.RAW_FIELDS).distinct().agg(F.count(F.lit(1)).alias("distinct_raw_rows"))
+    return _one_row(raw_counts, distinct, groups).select(
+        "raw_rows", "distinct_raw_rows", "null_id_rows", "id_groups", "dropped_borough", "staged_rows"
     )
 
 
@@ -199,94 +193,27 @@ def field_changes(feed: DataFrame) -> DataFrame:
 
     Versions are distinct cleaned rows (31 fields and load time) with an id.
     Every version of a load is compared with every version of the id's
-    previous load. Most consecutive loads hold one version each; those are
-    compared row to row. Where a load holds several versions, pairs are
-    counted, never built: for each field the differing pairs of two
-    consecutive loads are all pairs minus the pairs that agree, and agreeing
-    pairs are the sum over values of the product of the two loads' counts of
-    that value. So a key with many versions costs rows in proportion to its
-    versions, not to their pairs.
+    previous load, by counting: for each field the differing pairs are all
+    pairs minus those that agree, and these are the sum over values of the
+    product of both loads' counts of that value. So an id costs rows in
+    proportion to its versions, not to their pairs. All steps work within one
+    id, so the versions are shuffled by id once.
     """
     fields = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id"]
-    versions = (
-        clean_records(feed, keep=(S.INGESTION_TIME,))
-        .where(F.col("cad_incident_id").isNotNull())
-        .distinct()
-    )
-    # Load sequence per id, ranked over the id's distinct load times only;
-    # ids seen in a single load have no consecutive pair and drop out here.
-    loads = versions.select("cad_incident_id", S.INGESTION_TIME).distinct()
-    loads = loads.withColumn(
-        "seq", F.dense_rank().over(Window.partitionBy("cad_incident_id").orderBy(S.INGESTION_TIME))
-    ).withColumn("n_loads", F.max("seq").over(Window.partitionBy("cad_incident_id")))
-    loads = loads.where(F.col("n_loads") >= 2).drop("n_loads")
-    # Versions of ids with consecutive loads feed four branches below: write them once.
-    spark = feed.sparkSession
-    path = scratch_path(spark, "versions")
-    versions.join(shuffled(loads), ["cad_incident_id", S.INGESTION_TIME]).write.parquet(path)
-    v = spark.read.parquet(path)
-    sizes = v.groupBy("cad_incident_id", "seq").agg(F.count(F.lit(1)).alias("n"))
-    prev_sizes = sizes.select("cad_incident_id", (F.col("seq") + 1).alias("seq"), F.col("n").alias("n_prev"))
-    steps = sizes.join(shuffled(prev_sizes), ["cad_incident_id", "seq"])
-    single = (F.col("n") == 1) & (F.col("n_prev") == 1)
-    keys = ["cad_incident_id", "seq"]
-
-    # One version on each side: compare the two rows directly.
-    one = steps.where(single).select(*keys)
-    cur = v.join(shuffled(one), keys)
-    prev = v.select(*keys, *fields).withColumn("seq", F.col("seq") + 1)
-    prev = prev.select(*keys, *[F.col(f).alias(f"_p_{f}") for f in fields]).join(shuffled(one), keys)
-    direct = cur.join(shuffled(prev), keys).select(
-        "cad_incident_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("field"),
-                        F.when(~F.col(f).eqNullSafe(F.col(f"_p_{f}")), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("diff"),
-                    )
-                    for f in fields
-                ]
-            )
-        ),
-    ).where(F.col("diff") > 0)
-
-    # Several versions on a side: count agreeing pairs per value.
-    many = steps.where(~single).select(*keys, (F.col("n") * F.col("n_prev")).alias("pairs"))
-    involved = many.select(*keys).unionByName(many.select("cad_incident_id", (F.col("seq") - 1).alias("seq"))).distinct()
-    mv = v.join(shuffled(involved), keys)
-    cells = mv.select(
-        *keys,
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f).alias("field"),
-                        F.col(f).isNull().alias("is_null"),
-                        F.coalesce(F.col(f).cast("string"), F.lit("")).alias("value"),
-                    )
-                    for f in fields
-                ]
-            )
-        ),
-    )
-    value_counts = cells.groupBy(*keys, "field", "is_null", "value").agg(F.count(F.lit(1)).alias("c"))
-    prev_counts = value_counts.select(
-        "cad_incident_id", (F.col("seq") + 1).alias("seq"), "field", "is_null", "value", F.col("c").alias("c_prev")
+    key = "cad_incident_id"
+    versions = clean_records(feed, keep=(S.INGESTION_TIME,)).where(F.col(key).isNotNull()).distinct().repartition(key)
+    by_load = Window.partitionBy(key).orderBy(S.INGESTION_TIME)
+    numbered = versions.withColumn("load", F.dense_rank().over(by_load)).withColumn("loads", F.max("load").over(Window.partitionBy(key)))
+    cells = numbered.where("loads > 1").select(
+        key, "load", F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("value")) for f in fields]))
     )
-    agreeing = (
-        value_counts.join(shuffled(prev_counts), [*keys, "field", "is_null", "value"])
-        .groupBy(*keys, "field")
-        .agg(F.sum(F.col("c") * F.col("c_prev")).alias("agree"))
-    )
-    field_names = many.select(*keys, "pairs", F.explode(F.array(*[F.lit(f) for f in fields])).alias("field"))
-    counted = (
-        field_names.join(shuffled(agreeing), [*keys, "field"], "left")
-        .select("cad_incident_id", "field", (F.col("pairs") - F.coalesce("agree", F.lit(0))).alias("diff"))
-        .where(F.col("diff") > 0)
-    )
-
-    differing = direct.unionByName(counted)
+    values = cells.groupBy(key, "field", "value", "load").agg(F.count("*").alias("n"))
+    same_value = Window.partitionBy(key, "field", "value").orderBy("load")
+    follows = F.lag("load").over(same_value) == F.col("load") - 1
+    values = values.withColumn("agree", F.when(follows, F.col("n") * F.lag("n").over(same_value)).otherwise(0))
+    steps = values.groupBy(key, "field", "load").agg(F.sum("n").alias("n"), F.sum("agree").alias("agree"))
+    pairs = F.col("n") * F.lag("n").over(Window.partitionBy(key, "field").orderBy("load"))
+    differing = steps.select(key, "field", (pairs - F.col("agree")).alias("diff")).where("diff > 0")
     per_field = differing.groupBy("field").agg(
         F.count_distinct("cad_incident_id").alias("changed_incidents"), F.sum("diff").alias("changes")
     )

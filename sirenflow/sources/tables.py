@@ -12,6 +12,7 @@ from sirenflow import schema as S
 
 FEED = "incident_feed"
 PAGES = "api_pages"
+PULL_TOTALS = "pull_totals"
 CALL_TYPES = "call_types"
 DISPOSITIONS = "dispositions"
 

@@ -1,12 +1,8 @@
-"""Exactly-once folding of micro-batches into a versioned state table.
+"""Keeping what each micro-batch of a stream contributes, exactly once.
 
-A streaming query hands each micro-batch to ``foreachBatch``. ``StateFold``
-combines the batch with the state committed by the previous batch and writes
-the result as a new version, then appends a commit row naming it. Spark's
-checkpoint remembers which batches finished; if a batch runs again after a
-failure, it starts from the commit *before* its own id and writes a fresh
-version folder, so nothing is lost or applied twice and no file is ever
-overwritten.
+A streaming query hands each micro-batch to ``foreachBatch``. ``DeltaLog``
+writes only the batch's own contribution, so the cost of a batch follows the
+batch and not the state, and readers reduce the contributions of all batches.
 """
 
 from __future__ import annotations
@@ -19,62 +15,18 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-Fold = Callable[[DataFrame | None, DataFrame], DataFrame]
-
-
-class StateFold:
-    """Keeps ``state = fold(state, batch)`` in versioned Parquet folders under ``state_dir``."""
-
-    def __init__(self, spark: SparkSession, state_dir: str, fold: Fold):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.log_dir = f"{self.state_dir}/commits"
-        self.fold = fold
-
-    def _commit_before(self, batch_id: int | None):
-        try:
-            log = self.spark.read.parquet(self.log_dir)
-        except AnalysisException:
-            return None
-        if batch_id is not None:
-            log = log.where(F.col("batch_id") < batch_id)
-        rows = log.orderBy(F.desc("batch_id")).limit(1).collect()
-        return rows[0] if rows else None
-
-    def state(self) -> DataFrame | None:
-        """The latest committed state, or None before the first batch."""
-        last = self._commit_before(None)
-        return self.spark.read.parquet(last["state"]) if last else None
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self._commit_before(batch_id)
-        current = self.spark.read.parquet(prev["state"]) if prev else None
-        target = f"{self.state_dir}/state-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        self.fold(current, batch).write.parquet(target)
-        commit = self.spark.createDataFrame([(batch_id, target)], "batch_id long, state string")
-        commit.coalesce(1).write.mode("append").parquet(self.log_dir)
-
-    def run(self, stream: DataFrame, checkpoint: str, name: str | None = None) -> DataFrame | None:
-        """Consume everything available from ``stream``, then return the committed state."""
-        writer = stream.writeStream.foreachBatch(self).option("checkpointLocation", checkpoint)
-        if name:
-            writer = writer.queryName(name)
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return self.state()
-
 
 class DeltaLog:
     """Keeps each micro-batch's contribution as its own folder.
 
-    For state that only grows (sets of keys seen), rewriting the whole state
-    each batch is wasted work. Here a batch writes only ``contribute(batch)``
-    to a new folder and appends a commit row naming it. A batch run again
+    A batch writes ``contribute(batch, earlier)`` to a new folder and appends a
+    commit row naming it; calling ``earlier`` gives the rows of the batches
+    before it, or None. A batch run again
     after a failure writes another folder; readers take one folder per batch
     id (the newest commit), so a re-run batch counts once.
     """
 
-    def __init__(self, spark: SparkSession, state_dir: str, contribute: Callable[[DataFrame], DataFrame]):
+    def __init__(self, spark: SparkSession, state_dir: str, contribute: Callable[[DataFrame, Callable], DataFrame]):
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
         self.log_dir = f"{self.state_dir}/commits"
@@ -82,14 +34,14 @@ class DeltaLog:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.state_dir}/delta-{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        self.contribute(batch).write.parquet(target)
+        self.contribute(batch, lambda: self.state(batch_id)).write.parquet(target)
         commit = self.spark.createDataFrame(
             [(batch_id, target, time.time_ns())], "batch_id long, path string, written_ns long"
         )
         commit.coalesce(1).write.mode("append").parquet(self.log_dir)
 
-    def state(self) -> DataFrame | None:
-        """Rows of every committed batch, or None before the first commit.
+    def state(self, before: int | None = None) -> DataFrame | None:
+        """Rows of every committed batch (``before`` a batch id), or None without one.
 
         Only folder names (one per batch) reach the driver, never rows.
         """
@@ -97,6 +49,8 @@ class DeltaLog:
             log = self.spark.read.parquet(self.log_dir)
         except AnalysisException:
             return None
+        if before is not None:
+            log = log.where(F.col("batch_id") < before)
         chosen = log.groupBy("batch_id").agg(F.max_by("path", "written_ns").alias("path"))
         paths = [r["path"] for r in chosen.collect()]
         return self.spark.read.parquet(*paths) if paths else None

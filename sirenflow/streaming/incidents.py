@@ -1,9 +1,8 @@
 """Streaming jobs over the raw incident feed.
 
 Each job reads raw rows as a stream (any streaming DataFrame with the raw
-schema). State that is merged by key (latest version, alerts) is folded into
-a versioned table with ``StateFold``; state that only grows (sets of ids per
-hour or window) is kept as per-batch deltas with ``DeltaLog``. Both are
+schema). Every micro-batch keeps its own reduced rows (latest versions, alerts,
+ids per hour or window), and reading reduces those of all batches. This is
 exact: late rows (landed weeks after the incident) are not lost to a
 watermark, and a re-run batch changes nothing.
 """
@@ -17,9 +16,9 @@ from pyspark.sql import functions as F
 
 from sirenflow import schema as S
 from sirenflow.functions import clean_text, safe_int, safe_timestamp
-from sirenflow.plans.ingest import merge_latest, staged_from_latest
+from sirenflow.plans.ingest import staged_from_latest
 from sirenflow.plans.staging import clean_records, latest_versions
-from sirenflow.streaming.fold import DeltaLog, StateFold
+from sirenflow.streaming.fold import DeltaLog
 
 # Zone-less origin for turning instants into numbers (wall-clock, whatever the session zone).
 EPOCH = "1970-01-01 00:00:00"
@@ -27,7 +26,7 @@ LATENESS_HOURS = 48
 ALERT_SECONDS = 1200
 
 
-def read_raw_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def read_raw_stream(spark: SparkSession, path: str, files_per_trigger: int = 1000) -> DataFrame:
     """Raw incident rows from Parquet under ``path`` as a stream, ``files_per_trigger`` files per micro-batch.
 
     ``path`` is a folder that loads land in, or a single landed file.
@@ -42,24 +41,18 @@ def read_raw_stream(spark: SparkSession, path: str, files_per_trigger: int = 1)
 # Latest state per incident --------------------------------------------------------------
 
 
-def fold_latest(state: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Latest-version table after a batch of raw rows (see ``merge_latest``)."""
-    if state is None:
-        return latest_versions(clean_records(batch))
-    return merge_latest(state, batch)
-
-
 def latest_incident_state(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
     """Consume the stream keeping one latest version per cleaned id; return the staged rows.
 
-    The published state holds every id (unknown boroughs included, so a
-    later older version cannot bring a dropped incident back); the staged
-    view filters it.
+    Each batch keeps the latest version of its own ids (unknown boroughs
+    included, so an older version that lands later cannot bring a dropped
+    incident back).
     """
-    state = StateFold(spark, state_dir, fold_latest).run(stream, checkpoint)
+    log = DeltaLog(spark, state_dir, lambda batch, _: latest_versions(clean_records(batch)))
+    state = log.run(stream, checkpoint)
     if state is None:
         return spark.createDataFrame([], S.staged_ddl())
-    return staged_from_latest(state)
+    return staged_from_latest(latest_versions(state))
 
 
 # Hourly volumes with a lateness bound ------------------------------------------------------
@@ -84,7 +77,7 @@ def hourly_volume(spark: SparkSession, stream: DataFrame, state_dir: str, checkp
     Each batch keeps only its own on-time (borough, hour, id) set; the count
     takes distinct ids over all committed batches.
     """
-    state = DeltaLog(spark, state_dir, on_time_hours).run(stream, checkpoint)
+    state = DeltaLog(spark, state_dir, lambda batch, _: on_time_hours(batch)).run(stream, checkpoint)
     if state is None:
         return spark.createDataFrame([], "borough string, hour_start timestamp_ntz, incidents bigint")
     return state.groupBy("borough", "hour_start").agg(F.count_distinct("id").cast("bigint").alias("incidents"))
@@ -109,22 +102,37 @@ def _alert_rows(batch: DataFrame, threshold: int) -> DataFrame:
 
 
 def _alerts_by_id(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("cad_incident_id").agg(F.min("at").alias("alerted_at"), F.max("best").alias("best"))
+    return rows.groupBy("cad_incident_id").agg(F.min("at").alias("at"), F.max("best").alias("best"))
+
 
+def new_alerts(batch: DataFrame, earlier, threshold: int = ALERT_SECONDS) -> DataFrame:
+    """The batch's long responses by incident; ``raised`` marks those no earlier batch had."""
+    found, known = _alerts_by_id(_alert_rows(batch, threshold)), earlier()
+    if known is None:
+        return found.withColumn("raised", F.lit(True))
+    known = known.select("cad_incident_id", F.lit(False).alias("raised")).distinct()
+    return found.join(known, "cad_incident_id", "left").fillna(True, ["raised"])
 
-def fold_alerts(state: DataFrame | None, batch: DataFrame, threshold: int = ALERT_SECONDS) -> DataFrame:
-    new = _alerts_by_id(_alert_rows(batch, threshold))
+
+def raised_alerts(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """Alerts as they were raised, one per incident however often the stream restarts."""
+    state = DeltaLog(spark, state_dir, new_alerts).state()
     if state is None:
-        return new
-    both = state.unionByName(new)
-    return both.groupBy("cad_incident_id").agg(F.min("alerted_at").alias("alerted_at"), F.max("best").alias("best"))
+        return None
+    return state.where("raised").select(
+        "cad_incident_id", F.col("at").alias("alerted_at"), F.col("best.r").alias("response_seconds"), F.col("best.borough").alias("borough")
+    )
 
 
 def long_response_alerts(spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str) -> DataFrame:
-    """One alert per incident whose any loaded version reports a response over 1,200 seconds."""
-    state = StateFold(spark, state_dir, fold_alerts).run(stream, checkpoint)
+    """One row per incident whose any loaded version reports a response over 1,200 seconds.
+
+    Values cover all versions so far; ``raised_alerts`` has the alerts as raised.
+    """
+    state = DeltaLog(spark, state_dir, new_alerts).run(stream, checkpoint)
     if state is None:
         return spark.createDataFrame([], "cad_incident_id string, alerted_at timestamp_ntz, max_response_seconds int, borough string")
+    state = _alerts_by_id(state).withColumnRenamed("at", "alerted_at")
     return state.select(
         "cad_incident_id",
         "alerted_at",
@@ -152,7 +160,7 @@ def area_surges(
     spark: SparkSession, stream: DataFrame, state_dir: str, checkpoint: str, threshold: int = 8, size_minutes: int = 30
 ) -> DataFrame:
     """(area, window) pairs whose distinct incidents reach ``threshold``."""
-    state = DeltaLog(spark, state_dir, surge_memberships).run(stream, checkpoint)
+    state = DeltaLog(spark, state_dir, lambda batch, _: surge_memberships(batch)).run(stream, checkpoint)
     if state is None:
         return spark.createDataFrame(
             [], "incident_dispatch_area string, window_start timestamp_ntz, window_end timestamp_ntz, incidents bigint"
