@@ -102,7 +102,7 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), _VOCABULARY_BLOCK), np.float32)
         has[owner[i:j], shingle[i:j] - first] = 1
         shared += has @ has.T
-    return shared
+    return shared.astype(np.int64)
 
 
 def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:

@@ -27,7 +27,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{%d,}" % LEAST_HEX)
 # Letters and digits of an encoded key, also broken into lines.
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
-_SIGNED = re.compile(r"[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{2,}\.[A-Za-z0-9_-]{16,}")
+# Matched from the start of a run only, so a long run is read once.
+_SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]{16,}+")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{40}")
 _OPENSSH = b"openssh-key-v1\0"
 
@@ -62,13 +63,61 @@ def _elements(data: bytes) -> list[tuple[int, bytes]] | None:
     return out
 
 
+def _openssh_size(data: bytes) -> int:
+    """The bytes that an OpenSSH key takes by its own lengths; more than there are if it is cut short."""
+
+    def number(i: int) -> int:
+        return int.from_bytes(data[i : i + 4], "big")
+
+    i = len(_OPENSSH)
+    for _ in range(3):  # cipher, key derivation and its options
+        i += 4 + number(i)
+    keys, i = number(i), i + 4
+    for _ in range(keys + 1):  # public keys, then the private part
+        if i + 4 > len(data):
+            return len(data) + 1
+        i += 4 + number(i)
+    return i
+
+
+def _key_size(data: bytes) -> int:
+    """The bytes that the structure at the start of ``data`` takes by its own lengths; 0 if it can't be a key."""
+    if data.startswith(_OPENSSH):
+        return _openssh_size(data)
+    if len(data) < 6 or data[0] != 0x30:
+        return 0
+    n = data[1] & 0x7F if data[1] > 0x80 else 0
+    return 2 + n + int.from_bytes(data[2 : 2 + n], "big") if n else 2 + data[1]
+
+
+def encoded_key_end(text: str) -> int | None:
+    """Where the private key that ``text`` begins with ends, if it does.
+
+    ``text`` is base64 in one or more lines. A key without padding may be
+    followed by a line of other words, so its own lengths tell its end.
+    """
+    start = _unbase64(text[:40])
+    if not start.startswith((b"0", _OPENSSH)):
+        return None
+    letters = re.sub(r"[\s=]", "", text)
+    data = _unbase64(letters[: len(letters) - (len(letters) % 4 == 1)])
+    size = _key_size(data)
+    if not 0 < size <= len(data) or not is_private_key(data[:size]):
+        return None
+    left, end = -(-size * 4 // 3), 0
+    for line in re.finditer(r"[^\s=]+", text):
+        end = line.end()
+        left -= end - line.start()
+        if left <= 0:
+            break
+    # Letters beyond the key on its last line are not part of any key.
+    return end + len(re.match("=*", text[end:])[0]) if left == 0 else None
+
+
 def is_private_key(data: bytes) -> bool:
     """Whether ``data`` is a private key: an RSA, EC, DSA or PKCS #8 structure, or OpenSSH's."""
     if data.startswith(_OPENSSH):
-        i, fields = len(_OPENSSH), 0
-        while i + 4 <= len(data) and fields < 3:
-            i, fields = i + 4 + int.from_bytes(data[i : i + 4], "big"), fields + 1
-        return fields == 3 and i <= len(data)
+        return _openssh_size(data) == len(data)
     outer = _elements(data)
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
@@ -102,8 +151,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("hex", *m.span()) for m in runs]
     found += [("key", *m.span()) for m in runs if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     if _LONG_RUN.search(text):
-        found += [("key", *m.span()) for m in _ENCODED.finditer(text) if is_private_key(_unbase64(m[0]))]
-    if "eyJ" in text or "ey" in text and "." in text:
+        ends = ((m.start(), encoded_key_end(m[0])) for m in _ENCODED.finditer(text))
+        found += [("key", start, start + end) for start, end in ends if end]
+    if "ey" in text:  # how base64 of an opening brace begins
         found += [("token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 

@@ -210,6 +210,35 @@ def test_secrets(odd):
     assert secret_scan.scan_documents(odd).where("size(secrets) > 0").count() == 0
 
 
+def test_keys_in_lines_end_by_their_own_lengths():
+    # All keys are made up for this test.
+    import base64
+
+    def field(data):
+        return len(data).to_bytes(4, "big") + data
+
+    for size in range(90, 96):  # with and without padding
+        ec = b"\x30" + bytes([size + 5]) + b"\x02\x01\x01\x04" + bytes([size]) + bytes(range(size))
+        openssh = b"openssh-key-v1\0" + field(b"none") + field(b"none") + field(b"") + (1).to_bytes(4, "big") + field(b"p" * 40) + field(b"k" * size)
+        for key in (ec, openssh):
+            packed = base64.b64encode(key).decode()
+            lines = "\n".join(packed[i : i + 64] for i in range(0, len(packed), 64))
+            for after in ("\n-----END PRIVATE KEY-----", "\nmore words", "", " x"):
+                text = f"-----BEGIN PRIVATE KEY-----\n{lines}{after}"
+                assert [(k, text[a:b]) for k, a, b in secret_scan.find_secrets(text)] == [("key", lines)]
+            assert secret_scan.find_secrets(packed[:-8]) == []
+    assert secret_scan.find_secrets("MEAA" * 20) == []
+
+
+def test_secret_scan_reads_long_runs_once():
+    import time
+
+    start = time.monotonic()
+    assert secret_scan.find_secrets("eyJ." + "Ab-" * 700_000) == []
+    assert secret_scan.find_secrets("password " * 200_000 + "ey" * 500_000) == []
+    assert time.monotonic() - start < 20
+
+
 def test_separator_scan_stitches_blocks(spark, tmp_path):
     rng = np.random.default_rng(3)
     for name, closed in (("a", True), ("b", False)):
