@@ -91,10 +91,14 @@ def _classifier(e: DataFrame, label: F.Column, features: list[str], out: str, cu
     return scored.select("cad_incident_id", vector_to_array("probability")[1].cast("double").alias(out))
 
 
+# Place and time add nothing to these in the months before the cut-off.
+TRANSPORT_FEATURES = ["initial_call_type", "initial_severity_level_code"]
+
+
 def transport_probability(e: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Probability that a test incident ends in a hospital transport (logistic regression)."""
     label = F.col("first_to_hosp_datetime").isNotNull()
-    return _classifier(e, label, CALL_TIME_FEATURES, "transport_probability", cutoff, penalty=1.0)
+    return _classifier(e, label, TRANSPORT_FEATURES, "transport_probability", cutoff, penalty=1.0)
 
 
 RECLASS_FEATURES = [f for f in CALL_TIME_FEATURES if f != "special_event_indicator"]

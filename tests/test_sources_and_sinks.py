@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenflow import schema as S
-from sirenflow.plans import staging
+from sirenflow.plans import ingest, staging
 from sirenflow.plans.raw_audit import extract_window
 from sirenflow.sources import paged, records, sinks, tables
 
@@ -76,6 +76,16 @@ def test_second_page_failing_three_times(spark, flaky):
         failing.collect()
 
 
+def test_pull_into_raw_reports_what_a_failed_page_cost(spark, flaky):
+    target = tempfile.mkdtemp(prefix="pulled-") + "/raw"
+    options = {"page_size": 3, "wait_s": 0}
+    whole = ingest.pull_into_raw(spark, target, flaky, path=_dump(_records(7)), **options).first()
+    assert (whole.records, whole.failed_page) == (7, None) and sinks.read_raw(spark, target).count() == 7
+    part = ingest.pull_into_raw(spark, target, flaky, "append", path=_dump(_records(7)), fail_pages="1", fail_times=3, **options).first()
+    assert (part.records, part.failed_page) == (3, 1)
+    assert sinks.read_raw(spark, target).where(F.col("run_id") == part.run_id).count() == 3
+
+
 def test_record_files(spark):
     path = _dump(_records(5))
     df = records.read_records(spark, path)
