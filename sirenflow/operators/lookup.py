@@ -49,13 +49,3 @@ def shuffled(df: DataFrame) -> DataFrame:
     can exhaust memory. Only lookups whose size was checked are broadcast.
     """
     return df.hint("shuffle_merge")
-
-
-def hashed(df: DataFrame) -> DataFrame:
-    """Mark ``df`` as the hash-table side of a shuffled join (no broadcast, no sort of the other side).
-
-    For merging a batch into a large keyed table: both sides are shuffled by
-    key, and each task builds a hash table from its part of the batch only.
-    Full outer joins are supported this way, which broadcasts are not.
-    """
-    return df.hint("shuffle_hash")
