@@ -14,8 +14,6 @@ themselves are ranked, and take their places, in parallel.
 
 from __future__ import annotations
 
-import zlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,32 +23,39 @@ from sirenflow.llm.storage import batch_of, map_batches, stored
 from sirenflow.llm.word_tokens import END_ID, text_encoder
 
 CAPACITY = 4096
+# Pieces leave a task in batches of about this many bytes.
+BATCH_BYTES = 1 << 24
 
-_PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
+_PIECE = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("tokens", pa.binary())])
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """Encode ``doc_id``, ``text`` and cut documents longer than ``capacity``.
 
     One row per piece: ``piece`` (from 0), ``start`` (the document's ids before
-    it), ``length`` and a checksum of its ids. Every document ends in
-    ``end_id``; a null text is an empty one, so each document has a piece.
+    it), ``length`` and ``tokens``, its ids as little-endian 32-bit integers.
+    Every document ends in ``end_id``; a null text is an empty one, so each
+    document has a piece.
     """
 
     def pieces(batches):
         encode, end, width = text_encoder(vocabulary), end_id.to_bytes(4, "little"), 4 * capacity
         for batch in batches:
-            rows = []
+            rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 tokens = encode(text or "") + end
                 for k, i in enumerate(range(0, len(tokens), width)):
                     part = tokens[i : i + width]
-                    rows.append((doc_id, k, i // 4, len(part) // 4, zlib.crc32(part)))
+                    rows.append((doc_id, k, i // 4, len(part) // 4, part))
+                    held += len(part)
+                    if held >= BATCH_BYTES:
+                        yield batch_of(_PIECE, *zip(*rows))
+                        rows, held = [], 0
             if rows:
                 yield batch_of(_PIECE, *zip(*rows))
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return map_batches(rows, pieces, "doc_id long, piece int, start long, length long, ids_crc32 long")
+    return map_batches(rows, pieces, "doc_id long, piece int, start long, length long, tokens binary")
 
 
 def _sweep(left: np.ndarray, taken: np.ndarray, gaps: dict[int, list], capacity: int, placed: list) -> dict[int, list]:
@@ -102,9 +107,9 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     fits = F.coalesce(F.col(length).between(1, capacity), F.lit(False))
     size = F.when(fits, F.col(length).cast("int")).otherwise(0)
     tie = F.xxhash64(*[c for c, t in items.dtypes if not t.startswith(("map", "variant"))])
-    # Written first: the range sort reads its input twice, once for its bounds.
-    sized = stored(items.withColumns({"_size": size, "_tie": tie}), "sized")
-    ranked = sized.repartitionByRange("_size", "_tie").sortWithinPartitions("_size", "_tie")
+    # Written once; only sizes and row numbers are sorted, and the places join the rows at the end.
+    sized = stored(items.withColumns({"_size": size, "_tie": tie, "_item": F.monotonically_increasing_id()}), "sized")
+    ranked = sized.select("_item", "_size", "_tie").repartitionByRange("_size", "_tie").sortWithinPartitions("_size", "_tie")
     ranked = stored(ranked.drop("_tie").withColumn("_row", F.monotonically_increasing_id()), "ranked-by-length")
     part = F.shiftright("_row", 33)
     # Rows are sorted by length, so this has one row per length and per partition at most.
@@ -122,9 +127,9 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
             none = rank < 0
             at = np.maximum(np.searchsorted(places[:, 0], rank, "right") - 1, 0)
             found = places[at] if len(places) else np.zeros((len(rank), 3), np.int64)
-            kept = batch.select([n for n in batch.schema.names if n not in ("_size", "_row")])
+            item = batch.column(batch.schema.get_field_index("_item"))
             sequence, offset = pa.array(found[:, 1] + rank - found[:, 0], mask=none), pa.array(found[:, 2], mask=none)
-            yield pa.RecordBatch.from_arrays([*kept.columns, sequence, offset], [*kept.schema.names, "sequence_id", "offset"])
+            yield pa.RecordBatch.from_arrays([item, sequence, offset], ["_item", "sequence_id", "offset"])
 
-    schema = ranked.drop("_size", "_row").withColumns(dict.fromkeys(("sequence_id", "offset"), F.lit(None).cast("long"))).schema
-    return map_batches(ranked, place, schema)
+    found = map_batches(ranked, place, "_item long, sequence_id long, offset long")
+    return sized.drop("_size", "_tie").join(found, "_item").drop("_item")

@@ -34,10 +34,10 @@ def indexed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Encode every document and pack the pieces into sequences."""
+    """Encode every document, pack the pieces into sequences and digest their ids."""
     pieces = packing.token_pieces(table(spark, data_dir, "documents"), tokenizer_file(WORD_VOCABULARY))
     placed = packing.pack(pieces)
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    return placed.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def is_held_out() -> Column:

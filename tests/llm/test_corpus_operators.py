@@ -112,7 +112,17 @@ def test_packing_places_every_piece_once(spark, odd):
             ends += length
         assert ends <= 512
     whole = reference_ids(ODD[-1][1])
-    assert {r.ids_crc32 for r in placed if r.doc_id == 9 and r.piece == 1} == {zlib.crc32(whole[2048:4096])}
+    assert {zlib.crc32(r.tokens) for r in placed if r.doc_id == 9 and r.piece == 1} == {zlib.crc32(whole[2048:4096])}
+
+
+def test_packed_pieces_hold_the_ids_of_their_documents(spark, odd, monkeypatch):
+    monkeypatch.setattr(packing, "BATCH_BYTES", 5000)
+    docs = odd.where("doc_id is not null").dropDuplicates(["doc_id"])
+    found = {}
+    for r in packing.pack(packing.token_pieces(docs, tokenizer_file(WORDS), 512), 512).orderBy("doc_id", "piece").collect():
+        assert len(r.tokens) == 4 * r.length and len(found.get(r.doc_id, b"")) == 4 * r.start
+        found[r.doc_id] = found.get(r.doc_id, b"") + r.tokens
+    assert found == {i: reference_ids(t) for i, t, _ in ODD if i is not None}
 
 
 def test_packing_odd_lengths_and_closeness_to_the_bound(spark):
