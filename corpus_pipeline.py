@@ -16,12 +16,16 @@ from sirenflow.llm.storage import stored, table, tokenizer_file
 
 def quality_rules_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the count rules or are mostly boilerplate."""
-    return quality_rules.keep_passing(docs, trained_field(spark, data_dir, docs))
+    return quality_rules.keep_passing(docs, trained_field(spark, data_dir))
 
 
 def quality_classifier_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose lines are probably bad."""
-    return quality_classifier.keep_good(docs, trained_field(spark, data_dir, docs))
+    """Drop documents whose lines are probably bad.
+
+    The field learns from the whole documents table: among ``docs`` few bad
+    examples are left.
+    """
+    return quality_classifier.keep_good(docs, trained_field(spark, data_dir))
 
 
 def near_duplicates_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -45,10 +45,10 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def trained_field(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> LineField:
+def trained_field(spark: SparkSession, data_dir: str) -> LineField:
     """A line field fitted to labelled documents that are not held out."""
     labels = table(spark, data_dir, "labels").where(~is_held_out())
-    return fit_on_sample(table(spark, data_dir, "documents") if docs is None else docs, labels)
+    return fit_on_sample(table(spark, data_dir, "documents"), labels)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

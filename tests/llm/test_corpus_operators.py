@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sirenflow.llm import byte_bpe, near_duplicates, packing, posting_lists, quality_classifier, quality_rules
 from sirenflow.llm import secret_scan, separator_scan, token_shards, url_rules
 from sirenflow.llm.components import connected_components
@@ -34,12 +35,17 @@ def odd(spark):
     return spark.createDataFrame(ODD, "doc_id long, text string, score string")
 
 
-@pytest.fixture(scope="module")
-def field(spark):
+def prose_and_junk():
+    """60 texts of each, made up."""
     rng = random.Random(0)
     prose = [" ".join(rng.choice(["sun", "moon", "tree", "over", "lake", "bird", "stone", "wind"]) + str(rng.randint(0, 9) or "") for _ in range(30)) for _ in range(60)]
     junk = [" ".join([w.upper() + "!!"] * 30) for w in ("buy", "win", "free", "click")] * 15
-    docs = spark.createDataFrame(list(enumerate(prose + junk)), "doc_id long, text string")
+    return list(enumerate(prose + junk))
+
+
+@pytest.fixture(scope="module")
+def field(spark):
+    docs = spark.createDataFrame(prose_and_junk(), "doc_id long, text string")
     return fit_on_sample(docs, docs.select("doc_id", F.when(F.col("doc_id") < 60, 1).otherwise(0).alias("quality")))
 
 
@@ -188,6 +194,15 @@ def test_quality_keeps_prose_and_drops_junk(odd, field):
     assert quality_classifier.keep_good(odd.limit(0), field).count() == 0
 
 
+def test_classifier_stage_learns_from_documents_that_are_gone(spark, tmp_path):
+    docs = spark.createDataFrame(prose_and_junk(), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    docs.select("doc_id", F.when(F.col("doc_id") < 60, 1).otherwise(0).alias("quality")).write.parquet(str(tmp_path / "labels.parquet"))
+    left = docs.where("doc_id < 60").unionByName(docs.where("doc_id = 60").withColumn("doc_id", F.lit(1000).cast("long")))
+    kept = corpus_pipeline.quality_classifier_stage(spark, left, str(tmp_path)).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(60))
+
+
 def test_rule_counts(odd, field):
     text = "a b c d e\na b c d e\n#x |"
     found = quality_rules.inspect(text, field)
