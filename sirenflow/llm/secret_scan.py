@@ -25,8 +25,14 @@ LEAST_VALUE, LEAST_ACCESS, LEAST_HEX = 6, 20, 24
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{%d,}" % LEAST_HEX)
-# Letters and digits of an encoded key, also broken into lines.
-_ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}(?:\r?\n[A-Za-z0-9+/_-]+)*={0,2}")
+# Private keys are also written in upper-case hex.
+_HEX_KEY = re.compile(r"[0-9A-Fa-f]{%d,}" % LEAST_HEX)
+# An encoded key begins a run of letters or a line, and may go on over line
+# breaks, also written-out ones, and indents.
+_KEY_START = re.compile(r"(?:(?<![A-Za-z0-9+/_-])|(?<=\\n))(?=M[A-P]|b3BlbnNzaC1rZXktdjEA)[A-Za-z0-9+/_-]{40}")
+_LETTERS = re.compile(r"[A-Za-z0-9+/_-]+")
+_BREAK = re.compile(r"(?:\r?\n|(?:\\+r)?\\+n)[ \t]*(?=[A-Za-z0-9+/_-])")
+_PADDING = re.compile("={0,2}")
 # Matched from the start of a run only, so a long run is read once.
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{2,}+\.[A-Za-z0-9_-]{16,}+")
 _LONG_RUN = re.compile(r"[A-Za-z0-9+/_-]{40}")
@@ -90,28 +96,53 @@ def _key_size(data: bytes) -> int:
     return 2 + n + int.from_bytes(data[2 : 2 + n], "big") if n else 2 + data[1]
 
 
-def encoded_key_end(text: str) -> int | None:
-    """Where the private key that ``text`` begins with ends, if it does.
+def _letters(text: str, at: int, least: int) -> tuple[str, int]:
+    """The base64 letters from ``at`` on, by whole lines until there are ``least``, and their end."""
+    parts, n = [], 0
+    while True:
+        run = _LETTERS.match(text, at)
+        parts.append(run[0])
+        n, at = n + len(run[0]), run.end()
+        more = _BREAK.match(text, at) if n < least else None
+        if not more:
+            return "".join(parts), at
+        at = more.end()
 
-    ``text`` is base64 in one or more lines. A key without padding may be
+
+def encoded_key_end(text: str, start: int = 0) -> int | None:
+    """Where the private key that begins at ``start`` ends, if one does.
+
+    The key is base64 in one or more lines. Without padding it may be
     followed by a line of other words, so its own lengths tell its end.
     """
-    start = _unbase64(text[:40])
-    if not start.startswith((b"0", _OPENSSH)):
-        return None
-    letters = re.sub(r"[\s=]", "", text)
-    data = _unbase64(letters[: len(letters) - (len(letters) % 4 == 1)])
-    size = _key_size(data)
-    if not 0 < size <= len(data) or not is_private_key(data[:size]):
+    head = _unbase64(text[start : start + 40])
+    size = _key_size(head)
+    if head.startswith(_OPENSSH):
+        least, size, data = 512, 1, b""
+        while size > len(data):  # its lengths are spread over the key
+            least *= 2
+            letters, _ = _letters(text, start, least)
+            data = _unbase64(letters[: len(letters) - (len(letters) % 4 == 1)])
+            size = _openssh_size(data)
+            if size > len(data) and len(letters) < least:
+                return None
+    elif not size or head[2 + (head[1] & 0x7F if head[1] > 0x80 else 0) :][:2] != b"\x02\x01":  # a version comes first
         return None
-    left, end = -(-size * 4 // 3), 0
-    for line in re.finditer(r"[^\s=]+", text):
-        end = line.end()
-        left -= end - line.start()
-        if left <= 0:
-            break
+    letters, end = _letters(text, start, -(-size * 4 // 3))
     # Letters beyond the key on its last line are not part of any key.
-    return end + len(re.match("=*", text[end:])[0]) if left == 0 else None
+    if len(letters) != -(-size * 4 // 3) or not is_private_key(_unbase64(letters)):
+        return None
+    return _PADDING.match(text, end).end()
+
+
+def _encoded_keys(text: str) -> list[tuple[str, int, int]]:
+    found, at = [], 0
+    while start := _KEY_START.search(text, at):
+        end = encoded_key_end(text, start.start())
+        if end:
+            found.append(("key", start.start(), end))
+        at = end or start.end()
+    return found
 
 
 def is_private_key(data: bytes) -> bool:
@@ -149,10 +180,9 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     found += [("access", *m.span()) for m in _ACCESS.finditer(text) if m.end() - m.start() >= LEAST_ACCESS]
     runs = list(_HEX.finditer(text))
     found += [("hex", *m.span()) for m in runs]
-    found += [("key", *m.span()) for m in runs if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
+    found += [("key", *m.span()) for m in [*runs, *_HEX_KEY.finditer(text)] if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))]
     if _LONG_RUN.search(text):
-        ends = ((m.start(), encoded_key_end(m[0])) for m in _ENCODED.finditer(text))
-        found += [("key", start, start + end) for start, end in ends if end]
+        found += _encoded_keys(text)
     if "ey" in text:  # how base64 of an opening brace begins
         found += [("token", *m.span()) for m in _SIGNED.finditer(text) if is_signed_token(m[0])]
     return sorted(set(found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))

@@ -255,12 +255,37 @@ def test_keys_in_lines_end_by_their_own_lengths():
     assert secret_scan.find_secrets("MEAA" * 20) == []
 
 
+def test_keys_in_other_layouts():
+    # All keys are made up for this test.
+    import base64
+
+    for size in (90, 91, 92):
+        key = b"\x30" + bytes([size + 5]) + b"\x02\x01\x01\x04" + bytes([size]) + bytes(range(size))
+        packed = base64.b64encode(key).decode()
+        lines = [packed[i : i + 64] for i in range(0, len(packed), 64)]
+
+        def keys(text):
+            return [text[a:b] for k, a, b in secret_scan.find_secrets(text) if k == "key"]
+
+        for gap in ("\\n", "\\r\\n", "\\\\n", "\n    ", "\r\n\t"):
+            written = gap.join(lines)
+            assert keys(f'{{"pem": "-----BEGIN PRIVATE KEY-----{gap}{written}{gap}-----END PRIVATE KEY-----{gap}"}}') == [written]
+        whole = "\n".join(lines)
+        for before in ("0123456789" * 4, "-" * 60, "see /" + "long/" * 12 + "path", "MEAA" * 16):
+            assert keys(f"{before}\n{whole}\nend") == [whole]
+        bare = whole.rstrip("=")
+        assert keys(f"{bare}\n{bare}\n{bare}") == [bare] * 3
+        assert keys(f"x {key.hex().upper()} y") == [key.hex().upper()]
+        assert secret_scan.mask(f"a\n  {whole}", secret_scan.find_secrets(f"a\n  {whole}")) == "a\n  <key>"
+
+
 def test_secret_scan_reads_long_runs_once():
     import time
 
     start = time.monotonic()
     assert secret_scan.find_secrets("eyJ." + "Ab-" * 700_000) == []
     assert secret_scan.find_secrets("password " * 200_000 + "ey" * 500_000) == []
+    assert secret_scan.find_secrets(("MIIEpAIBAAKCAQEA" * 4 + "\n") * 20_000) == []
     assert time.monotonic() - start < 20
 
 
