@@ -3,7 +3,8 @@
 Vectors are kept in lists around centroids; a vector near the border of several
 lists is in all of them. A graph over the centroids, held in memory, finds the
 lists of a vector or a query, and a query visits those whose centroid is not
-much farther than its nearest one. Long lists are cut into parts, so that no
+much farther than its nearest one. How much is measured: a sample of queries is
+compared with all vectors, and has to find nearly all true neighbours. Long lists are cut into parts, so that no
 task holds more than a part and a block of queries.
 """
 
@@ -21,9 +22,11 @@ SAMPLE_ROWS = 20_000
 LIST_ROWS = 4_000
 MOST_LISTS = 4_096
 # Vectors go to up to MOST_COPIES lists within COPY_RATIO of the nearest
-# centroid's distance; queries visit all lists within VISIT_RATIO of it.
+# centroid's distance; queries visit all lists within VISIT_RATIO of it, or
+# within more if PROBES queries find less than LEAST_RECALL of their neighbours.
 COPY_RATIO, MOST_COPIES = 1.02, 2
 VISIT_RATIO = 1.12
+PROBES, LEAST_RECALL = 200, 0.95
 GRAPH_DEGREE = 16
 PART_ROWS, BLOCK_QUERIES = 8_192, 1_024
 
@@ -75,6 +78,8 @@ class CentroidGraph:
         found = np.full((len(x), len(self.centroids)), np.inf)
         if not len(x):
             return found
+        if np.isinf(ratio):
+            return self.distances(x, np.arange(len(self.centroids)))
         found[:, :1] = self.distances(x, np.array([0]))
         opened = np.zeros(found.shape, bool)
         while True:
@@ -108,6 +113,7 @@ def _matrix(column) -> np.ndarray:
 _VECTOR = pa.schema([("id", pa.int64()), ("vector", pa.list_(pa.float64()))])
 # Neighbours of a query by falling score, then id.
 _NEIGHBOUR = pa.struct([("less", pa.float64()), ("vec_id", pa.int64())])
+_PROBED = pa.schema([("probe", pa.int32()), ("less", pa.float64()), ("id", pa.int64()), ("list", pa.int32())])
 _FOUND = pa.schema([("query_id", pa.int64()), ("near", pa.list_(_NEIGHBOUR))])
 
 
@@ -119,7 +125,61 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return rows.where(finite).where(F.exists("vector", lambda v: v != 0))
 
 
-def _route(rows: DataFrame, graph: CentroidGraph, longest: float, visiting: np.ndarray | None, k: int) -> DataFrame:
+def _visited(graph: CentroidGraph, aimed: np.ndarray, sizes: np.ndarray, k: int, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+    """Lists by distance for every query, and which of them it visits."""
+    near = graph.search(aimed, ratio)
+    order = np.argsort(near, axis=1)
+    near = np.take_along_axis(near, order, 1)
+    # Enough lists to hold k others, even when copies repeat.
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    return order, np.isinf(ratio) | (near <= (0 if np.isinf(ratio) else ratio) * near[:, :1]) | (before < MOST_COPIES * (k + 1))
+
+
+def _true_neighbours(lists: DataFrame, ids: np.ndarray, x: np.ndarray, k: int) -> DataFrame:
+    """``probe`` and ``lists``, the lists that hold it, for each of the ``k`` nearest vectors of every probe."""
+
+    def best(batches):
+        kept = [(np.empty(0), np.empty(0, np.int64), np.empty(0, np.int32))] * len(x)
+        for batch in batches:
+            if not len(batch):
+                continue
+            places, own = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            first = np.unique(np.stack([own, places]), axis=1, return_index=True)[1]
+            places, own = places[first], own[first]
+            scores = x @ _matrix(batch.column(2))[first].T
+            scores[ids[:, None] == own[None, :]] = -np.inf
+            most = min(MOST_COPIES * k, len(own))
+            for i, top in enumerate(np.argpartition(-scores, most - 1, axis=1)[:, :most]):
+                joined = [np.append(a, b) for a, b in zip(kept[i], (scores[i, top], own[top], places[top]))]
+                order = np.argsort(-joined[0])[: MOST_COPIES * k]
+                kept[i] = tuple(a[order] for a in joined)
+        for i, (score, own, places) in enumerate(kept):
+            real = np.isfinite(score)
+            yield batch_of(_PROBED, np.full(real.sum(), i), -score[real], own[real], places[real])
+
+    found = map_batches(lists, best, "probe int, less double, id long, list int")
+    each = found.groupBy("probe", "id").agg(F.min("less").alias("less"), F.collect_set("list").alias("lists"))
+    nearest_first = F.slice(F.array_sort(F.collect_list(F.struct("less", "id", "lists"))), 1, k)
+    return each.groupBy("probe").agg(nearest_first.alias("near")).select("probe", F.explode("near.lists").alias("lists"))
+
+
+def _visit_ratio(lists: DataFrame, asked: DataFrame, graph: CentroidGraph, longest: float, sizes: np.ndarray, k: int) -> float:
+    """The least ratio tried at which a sample of queries finds enough of its true neighbours."""
+    probes = asked.orderBy(F.xxhash64("id"), "id").limit(PROBES).toArrow()
+    if not len(probes):
+        return VISIT_RATIO
+    x = _matrix(probes["vector"])
+    true = _true_neighbours(lists, probes["id"].to_numpy(), x, k).collect()
+    for ratio in VISIT_RATIO * 1.03 ** np.arange(30):
+        order, chosen = _visited(graph, _aim(x, longest), sizes, k, ratio)
+        visits = np.zeros(chosen.shape, bool)
+        np.put_along_axis(visits, order, chosen, 1)
+        if sum(visits[r.probe, r.lists].any() for r in true) >= LEAST_RECALL * len(true):
+            return float(ratio)
+    return float("inf")
+
+
+def _route(rows: DataFrame, graph: CentroidGraph, longest: float, visiting: np.ndarray | None, k: int, ratio: float = VISIT_RATIO) -> DataFrame:
     """Rows with the lists they belong to or, given the lists' sizes, visit."""
 
     def lists(batches):
@@ -133,12 +193,7 @@ def _route(rows: DataFrame, graph: CentroidGraph, longest: float, visiting: np.n
                 near = np.take_along_axis(near, order, 1)
                 chosen = near <= COPY_RATIO * near[:, :1]
             else:
-                near = graph.search(_aim(x, longest), VISIT_RATIO)
-                order = np.argsort(near, axis=1)
-                near = np.take_along_axis(near, order, 1)
-                # Enough lists to hold k others, even when copies repeat.
-                before = np.cumsum(visiting[order], axis=1) - visiting[order]
-                chosen = (near <= VISIT_RATIO * near[:, :1]) | (before < MOST_COPIES * (k + 1))
+                order, chosen = _visited(graph, _aim(x, longest), visiting, k, ratio)
             row, place = np.nonzero(chosen)
             taken = batch.take(pa.array(row))
             yield pa.RecordBatch.from_arrays([pa.array(order[row, place].astype(np.int32)), *taken.columns], ["list", "id", "vector"])
@@ -173,7 +228,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     sizes = np.zeros(len(graph.centroids), np.int64)
     for r in filled.collect():  # one row per list
         sizes[r.list] = r.rows
-    visits = stored(_route(asked, graph, longest, sizes, k), "list-visits")
+    ratio = _visit_ratio(lists, asked, graph, longest, sizes, k)
+    visits = stored(_route(asked, graph, longest, sizes, k, ratio), "list-visits")
     asking = visits.groupBy("list").agg(F.count("*").alias("queries"))
     cut = F.broadcast(filled.join(asking, "list").select(
         "list", F.ceil(F.col("rows") / PART_ROWS).alias("parts"), F.ceil(F.col("queries") / BLOCK_QUERIES).alias("blocks")

@@ -335,3 +335,18 @@ def test_nearest_vectors_recall_ties_and_odd_vectors(spark, monkeypatch):
     assert found.keys() == exact.keys() and found[50] == exact[50] == list(range(51, 61))
     assert np.mean([len(set(found[q]) & set(exact[q])) / 10 for q in exact]) >= 0.9
     assert posting_lists.nearest(table.where("vec_id > 4000"), table, 10).count() == 0
+
+
+def test_nearest_vectors_recall_with_many_lists_from_few_rows(spark, monkeypatch):
+    monkeypatch.setattr(posting_lists, "SAMPLE_ROWS", 1500)
+    monkeypatch.setattr(posting_lists, "LIST_ROWS", 40)
+    x = np.random.default_rng(4).normal(size=(8000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in posting_lists.nearest(table, table.where("vec_id % 20 = 0"), 10).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    scores = x[::20] @ x.T
+    scores[np.arange(400), np.arange(0, 8000, 20)] = -np.inf
+    exact = np.argsort(-scores, axis=1)[:, :10]
+    assert np.mean([len(found[20 * q] & set(near.tolist())) / 10 for q, near in enumerate(exact)]) >= 0.9
