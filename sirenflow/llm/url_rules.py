@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sirenflow.llm.storage import batch_of, map_batches
+from sirenflow.llm.storage import batch_of, map_batches, stored
 from sirenflow.session import ship_package
 
-# A rule needs this many labelled URLs, this share of all of them, and this
-# share of bad ones among them.
+# A rule needs this many labelled URLs, and this share of bad ones among them.
 LEAST_PAGES = 20
-LEAST_SUPPORT = 0.001
 LEAST_CONFIDENCE = 0.6
+# Rules are held in memory wherever pages are judged.
+MOST_RULES = 1_000_000
 _BAD = "label=bad"
 
 
@@ -49,28 +49,49 @@ def url_tokens(url: str | None) -> list[str]:
     return sorted(set(tokens))
 
 
-def mine_rules(labelled: DataFrame) -> list[frozenset[str]]:
+def _collected(rules: DataFrame, known: int) -> list[frozenset[str]]:
+    """The token combinations in ``rules``, sorted, unless they are too many with the ``known`` ones."""
+    found = rules.limit(MOST_RULES - known + 1).collect()
+    if len(found) + known > MOST_RULES:
+        raise ValueError(f"more than {MOST_RULES} rules: ask for more pages a rule")
+    return sorted((frozenset(r[0]) for r in found), key=sorted)
+
+
+def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES) -> list[frozenset[str]]:
     """Token combinations that mark bad pages, from ``url`` and ``bad``.
 
-    The support thresholds bound the number of frequent combinations, whatever
-    the size of the table. Rows with a null label or without tokens are left
-    out; without enough bad pages there are no rules.
+    A rule needs ``least_pages`` pages, whatever the size of the table. Tokens
+    that are rules alone, or on too few bad pages for any rule, are left out
+    before combinations are mined. Rows with a null label or without tokens
+    are left out; without enough bad pages there are no rules.
     """
     ship_package(labelled.sparkSession)
     tokens = F.udf(url_tokens, T.ArrayType(T.StringType()))
-    items = labelled.where("bad is not null").select(tokens("url").alias("items"), "bad").where(F.size("items") > 0)
-    items = items.select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")).cache()
+    pages = labelled.where("bad is not null").select(tokens("url").alias("items"), "bad").where(F.size("items") > 0)
+    pages = stored(pages.withColumn("page", F.monotonically_increasing_id()), "labelled-urls")
+    each = pages.select("page", "bad", F.explode("items").alias("token"))
+    counts = each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+    is_rule = (F.col("n") >= least_pages) & (F.col("n_bad") >= LEAST_CONFIDENCE * F.col("n"))
+    counts = stored(counts.where(F.col("n_bad") >= LEAST_CONFIDENCE * least_pages).withColumn("is_rule", is_rule), "url-tokens")
+    rules = _collected(counts.where("is_rule").select(F.array("token")), 0)
+
+    items = each.join(counts.where("not is_rule").select("token"), "token").groupBy("page").agg(
+        F.collect_list("token").alias("items"), F.first("bad").alias("bad")
+    )
+    items = stored(items.select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")), "url-items")
     total = items.count()
-    if not total:
-        return []
-    support = min(max(LEAST_SUPPORT, LEAST_PAGES / total), 1.0)
-    model = FPGrowth(itemsCol="items", minSupport=support * LEAST_CONFIDENCE, minConfidence=LEAST_CONFIDENCE).fit(items)
-    found = model.associationRules.where(F.col("consequent")[0] == _BAD).where(F.col("support") >= F.col("confidence") * support)
-    rules: list[frozenset[str]] = []
-    for rule in sorted((frozenset(r.antecedent) for r in found.select("antecedent").collect()), key=lambda r: (len(r), sorted(r))):
-        if not any(part <= rule for part in rules):
-            rules.append(rule)
-    items.unpersist()
+    if total < least_pages:
+        return rules
+    # Half a page less, so that rounding never asks for one more.
+    support = (LEAST_CONFIDENCE * least_pages - 0.5) / total
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(items)
+    found = model.associationRules.where(F.col("consequent")[0] == _BAD)
+    found = found.where(F.round(F.col("support") / F.col("confidence") * total) >= least_pages)
+    found = stored(found.select("antecedent", F.size("antecedent").alias("size")), "url-rules")
+    for size in sorted(r.size for r in found.select("size").distinct().collect() if r.size > 1):
+        index = rule_index([r for r in rules if len(r) > 1])
+        is_new = F.udf(lambda a, index=index: not any(r <= set(a) for t in a for r in index.get(t, ())), T.BooleanType())
+        rules += _collected(found.where(F.col("size") == size).where(is_new("antecedent")).select("antecedent"), len(rules))
     return rules
 
 

@@ -319,6 +319,18 @@ def test_fixed_and_mined_url_rules(spark):
     assert url_rules.mine_rules(spark.createDataFrame([], "url string, bad boolean")) == []
 
 
+def test_url_rules_of_few_pages_among_many(spark, monkeypatch):
+    n = F.col("id")
+    bad_host = F.when(n < 25, F.lit("http://bad.test/a/")).when(n < 50, F.lit("http://mixed.test/bad/")).when(n < 100, F.lit("http://mixed.test/good/"))
+    also_good = F.when((n >= 100) & (n < 150), F.lit("http://other.test/bad/")).otherwise(F.lit("http://fine.test/b/"))
+    pages = spark.range(60_000).select(F.concat(F.coalesce(bad_host, also_good), n.cast("string")).alias("url"), (n < 50).alias("bad"))
+    mined = url_rules.mine_rules(pages)
+    assert set(mined) == {frozenset(["host=bad"]), frozenset(["path=a"]), frozenset(["host=mixed", "path=bad"])}
+    monkeypatch.setattr(url_rules, "MOST_RULES", 2)
+    with pytest.raises(ValueError, match="rules"):
+        url_rules.mine_rules(pages)
+
+
 def test_nearest_vectors_recall_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(posting_lists, "LIST_ROWS", 300)
     rng = np.random.default_rng(1)
