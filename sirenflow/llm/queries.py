@@ -9,6 +9,7 @@ from sirenflow.llm import (
     byte_bpe,
     near_duplicates,
     packing,
+    periodic_runs,
     posting_lists,
     quality_classifier,
     quality_rules,
@@ -130,3 +131,22 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest other vectors of every vector whose id is divisible by 20."""
     vectors = table(spark, data_dir, "embeddings").select("vec_id", "embedding")
     return posting_lists.nearest(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+
+
+def repeated_runs(docs: DataFrame) -> DataFrame:
+    """Digest every document's runs and collapsed text, and show its most repeated run."""
+    found = periodic_runs.collapse_runs(docs)
+    # Ties between equal shares go to the smallest start, then the smallest period.
+    order = F.transform("runs", lambda r: F.struct((r["length"] / r["period"]).alias("share"), -r["start"], -r["period"], r.alias("run")))
+    most = F.array_max(order)["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.start",
+        "most.length",
+        "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
