@@ -13,6 +13,7 @@ from sirenflow.llm import (
     posting_lists,
     quality_classifier,
     quality_rules,
+    ranked_search,
     secret_scan,
     token_shards,
     url_rules,
@@ -150,3 +151,8 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, "").cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find test items in the corpus."""
+    return ranked_search.best_documents(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
