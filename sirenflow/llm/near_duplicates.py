@@ -2,31 +2,26 @@
 
 Documents with equal shingle sets are one class, and one of each class goes on.
 Signatures of many universal hash minima are cut into bands; documents that
-agree in a band share a bucket. Within a bucket every document is compared with
-the bucket's first one, and links join documents to components. Only buckets
-that still hold several components are compared in full, on their whole sets,
-in blocks of bounded size: so no link is lost to a bucket's size, and pairs that
-an earlier link settles are not written out.
+agree in a band share a bucket. Links within buckets are confirmed on whole sets
+(see ``similar_sets``).
 """
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sirenflow.llm.components import connected_components
 from sirenflow.llm.shingles import SHINGLE_WORDS, hash_family, shingle_set, signature
+from sirenflow.llm.similar_sets import grouped, set_digest, shared_buckets, similar_components
 from sirenflow.llm.storage import batch_of, map_batches, stored
 
 LEAST_PERCENT = 80
 BANDS = 32
 # Greatest chance that a pair just at the threshold shares no bucket.
 MISSED = 5e-6
-BLOCK_ROWS = 512
-_VOCABULARY_BLOCK = 4096
+_ROW = "near_duplicate_row"
 
 
 def band_rows(percent: int, bands: int = BANDS, missed: float = MISSED) -> int:
@@ -38,8 +33,6 @@ def band_rows(percent: int, bands: int = BANDS, missed: float = MISSED) -> int:
 
 
 _SKETCH = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("digest", pa.binary()), ("buckets", pa.list_(pa.int64()))])
-_SET = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
-_LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 def sketch_documents(docs: DataFrame, percent: int, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -54,91 +47,12 @@ def sketch_documents(docs: DataFrame, percent: int, words: int = SHINGLE_WORDS)
                 found = shingle_set(text, words)
                 minima = signature(found, family).reshape(BANDS, rows) if len(found) else []
                 buckets = [xxhash.xxh3_64_intdigest(m.tobytes(), k) - 2**63 for k, m in enumerate(minima)]
-                out.append((len(found), xxhash.xxh3_128_digest(found.tobytes()), buckets))
+                out.append((len(found), set_digest(found), buckets))
             yield batch_of(_SKETCH, batch.column(0), *(zip(*out) if out else ([], [], [])))
 
     return map_batches(docs.select("doc_id", "text"), sketches, "doc_id long, n_shingles long, digest binary, buckets array<long>")
 
 
-def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    def sets(batches):
-        for batch in batches:
-            yield batch_of(_SET, batch.column(0), [shingle_set(t, words).tobytes() for t in batch.column(1).to_pylist()])
-
-    return map_batches(docs, sets, "doc_id long, shingles binary")
-
-
-def _linked(shared, size_a, size_b, percent: int):
-    return 100 * shared >= percent * (size_a + size_b - shared)
-
-
-def _confirm(pairs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b, set_a, set_b) that are similar enough, without the sets."""
-
-    def links(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                possible = _linked(min(len(x), len(y)), len(x), len(y), percent)
-                keep.append(possible and bool(_linked(len(np.intersect1d(x, y, True)), len(x), len(y), percent)))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
-
-    return map_batches(pairs.select("a", "b", "set_a", "set_b"), links, "a long, b long")
-
-
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """How many shingles every two of the sets share."""
-    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, shingle, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    number = np.cumsum(uses > 1) - 1
-    common = uses[shingle] > 1
-    owner, shingle = owner[common], number[shingle[common]]
-    order = np.argsort(shingle, kind="stable")
-    owner, shingle = owner[order], shingle[order]
-    shared = np.zeros((len(sets), len(sets)), np.float32)
-    for first in range(0, int(shingle[-1]) + 1 if len(shingle) else 0, _VOCABULARY_BLOCK):
-        i, j = np.searchsorted(shingle, [first, first + _VOCABULARY_BLOCK])
-        has = np.zeros((len(sets), _VOCABULARY_BLOCK), np.float32)
-        has[owner[i:j], shingle[i:j] - first] = 1
-        shared += has @ has.T
-    return shared.astype(np.int64)
-
-
-def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
-    """Links between the components of each bucket, no more than join them.
-
-    ``members`` has bucket, size, doc_id, component and shingles. A bucket is
-    cut into blocks, and every two blocks meet in a group of their own.
-    """
-    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
-    dealt = members.withColumn("n", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), "n")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
-    )
-    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "shingles")
-
-    def compare(group: pa.Table) -> pa.Table:
-        ids, component = group["doc_id"].to_pylist(), group["component"].to_numpy()
-        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in group["shingles"]]
-        sizes = np.array([len(s) for s in sets])
-        similar = _linked(shared_counts(sets), sizes[:, None], sizes[None, :], percent)
-        parent, links = {c: c for c in component.tolist()}, []
-
-        def root(c):
-            while parent[c] != c:
-                c = parent[c]
-            return c
-
-        for i, j in zip(*np.nonzero(np.triu(similar & (component[:, None] != component[None, :]), 1))):
-            x, y = root(component[i]), root(component[j])
-            if x != y:
-                parent[max(x, y)] = min(x, y)
-                links.append((ids[i], ids[j]))
-        return pa.Table.from_batches([batch_of(_LINK, *(zip(*links) if links else ([], [])))])
-
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
-
-
 def near_duplicate_components(docs: DataFrame, percent: int = LEAST_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row.
 
@@ -146,8 +60,8 @@ def near_duplicate_components(docs: DataFrame, percent: int = LEAST_PERCENT, wor
     percent of their union; ``component_id`` is the least id reachable by links
     and ``kept`` marks that document. A null, empty or blank text is linked
     with nothing. A row with a null id is kept, and its component is null.
-    Rows that repeat an id with the same text share one component. Other
-    columns play no part.
+    Rows that repeat an id are one document with the links of all their texts.
+    Other columns play no part.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     sketches = stored(sketch_documents(docs, percent, words), "sketches")
@@ -155,42 +69,17 @@ def near_duplicate_components(docs: DataFrame, percent: int = LEAST_PERCENT, wor
     classes = stored(
         usable.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min_by("buckets", "doc_id").alias("buckets")), "classes"
     )
-    entries = classes.select(F.explode("buckets").alias("bucket"), F.col("first_id").alias("doc_id"))
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    members = stored(entries.join(shared.drop("last"), "bucket"), "bucket-members")
-
-    candidates = members.select("doc_id").distinct()
-    sets = stored(_shingle_sets(docs.join(candidates, "doc_id"), words), "shingle-sets")
-    pairs = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
-    set_a, set_b = (sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab")
-    stars = connected_components(_confirm(pairs.join(set_a, "a").join(set_b, "b"), percent))
-
-    placed = members.join(stars, members["doc_id"] == stars["node"], "left").select(
-        "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
-    split = placed.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min("component").alias("low"), F.max("component").alias("high"), F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("same")
-    )
-    # Buckets of different bands that hold the same documents are compared once.
-    split = split.where("low < high").groupBy("size", "same").agg(F.min("bucket").alias("bucket")).drop("same")
-    open_members = placed.join(split, "bucket").join(sets, "doc_id")
-    more = _compare_blocks(open_members, percent)
-    components = connected_components(more.unionByName(stars.select(F.col("node").alias("a"), F.col("component").alias("b"))))
-
-    firsts = classes.select("digest", "first_id").join(components, F.col("first_id") == F.col("node"), "left")
-    firsts = firsts.select("digest", F.coalesce("component", "first_id").alias("component"))
-    found = sketches.drop("buckets").join(firsts, "digest", "left")
-    component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))
-    )
+    members = stored(shared_buckets(classes.select(F.explode("buckets").alias("bucket"), F.col("first_id").alias("doc_id"))), "bucket-members")
+    return grouped(sketches, classes, similar_components(docs, members, percent, words))
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
-    """``docs`` with one document of every group, all columns as they are.
+    """``docs`` with one row of every group of near copies, all columns as they are.
 
-    Of rows that repeat both id and text one stays.
+    Every row is judged by its own text, whatever its id: rows that repeat an
+    id with different texts all stay, and of equal texts one row stays, also
+    where ids are null. Rows without words all stay.
     """
-    found = near_duplicate_components(docs, percent)
-    dropped = found.where("not kept").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    numbered = stored(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
+    found = near_duplicate_components(numbered.select(F.col(_ROW).alias("doc_id"), "text"), percent)
+    return numbered.join(found.where("not kept").select(F.col("doc_id").alias(_ROW)), _ROW, "left_anti").drop(_ROW)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sirenflow.llm import (
     byte_bpe,
+    jaccard_join,
     near_duplicates,
     packing,
     periodic_runs,
@@ -73,6 +74,11 @@ def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFram
     return near_duplicates.near_duplicate_components(table(spark, data_dir, "documents"), COPY_PERCENT)
 
 
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share at least 85% of their four-word shingles, without fail."""
+    return jaccard_join.jaccard_components(table(spark, data_dir, "documents"), COPY_PERCENT, words=4)
+
+
 def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document to byte-level tokens, decode them, and digest both."""
     ranks = tokenizer_file(BYTE_RANKS)

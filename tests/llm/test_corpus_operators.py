@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sirenflow.llm import byte_bpe, near_duplicates, packing, posting_lists, quality_classifier, quality_rules
-from sirenflow.llm import secret_scan, separator_scan, token_shards, url_rules
+from sirenflow.llm import secret_scan, separator_scan, similar_sets, token_shards, url_rules
 from sirenflow.llm.components import connected_components
 from sirenflow.llm.line_field import fit_on_sample
 from sirenflow.llm.storage import tokenizer_file
@@ -158,7 +158,7 @@ def brute_components(rows, percent):
 
 
 def test_near_duplicates_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(similar_sets, "BLOCK_ROWS", 8)
     rng, vocabulary = random.Random(5), [f"w{i}" for i in range(500)]
     base = rng.choices(vocabulary, k=150)
     rows = [(0, None), (1, " "), (2, "two words"), (3, "TWO words"), (4, "x")]
@@ -180,6 +180,15 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert near_duplicates.drop_near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_removal_judges_every_row_by_its_own_text(spark):
+    base = " ".join(f"w{i}" for i in range(200))
+    # Made up: id 2 stands for a near copy and for a text of its own.
+    rows = [(1, base), (2, base + " end"), (2, "a text that nothing else resembles at all"), (None, base), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((r.text or "" for r in near_duplicates.drop_near_duplicates(docs).collect()))
+    assert kept[:3] == ["", "", "a text that nothing else resembles at all"] and len(kept) == 4
+
+
 def test_components_of_a_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(10, 40)] + [(99, i) for i in range(100, 130)] + [(5, 5), (None, 4), (11, 10)]
     found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
