@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import math
 from bisect import bisect_right
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,8 @@ class Band:
 
     low: int
     high: int
+    # The size of their largest partners.
+    partner: int
     # The most shingles in which such a pair differs.
     differs: int
     segments: int = 0
@@ -58,9 +60,9 @@ def size_bands(largest: int, percent: int) -> list[Band]:
     """Bands up to ``largest``: the larger set of a pair is in the same band or the next."""
     bands, low = [], 1
     while low <= largest:
-        high = 100 * low // percent
+        high = 10000 * low // percent**2
         partner = 100 * high // percent
-        bands.append(Band(low, high, (high + partner) * (100 - percent) // (100 + percent)))
+        bands.append(Band(low, high, partner, (high + partner) * (100 - percent) // (100 + percent)))
         low = high + 1
     return bands
 
@@ -90,7 +92,7 @@ def allocate(band: Band, n_sets: int) -> Band:
             chance = n_sets * ((segments - deletions) * plain**2 + deletions * deleted**2) * too_many
             choices.append((segments + deletions * size + CANDIDATE_COST * chance, spare, deletions, segments))
     _, spare, deletions, segments = min(choices)
-    return Band(band.low, band.high, band.differs, segments, deletions, spare)
+    return replace(band, segments=segments, deletions=deletions, spare=spare)
 
 
 def segment_keys(shingles: np.ndarray, number: int, band: Band) -> np.ndarray:
@@ -117,9 +119,10 @@ def segment_keys(shingles: np.ndarray, number: int, band: Band) -> np.ndarray:
 
 
 def set_keys(shingles: np.ndarray, bands: list[Band]) -> np.ndarray:
-    """All keys of a set: in its own band and, for smaller partners, in the one before."""
+    """All keys of a set: in its own band and, if partners can be that small, in the one before."""
     own = bisect_right([b.low for b in bands], len(shingles)) - 1
-    found = [segment_keys(shingles, k, bands[k]) for k in (own - 1, own) if k >= 0 and bands[k].differs]
+    near = [own] if own == 0 or len(shingles) > bands[own - 1].partner else [own - 1, own]
+    found = [segment_keys(shingles, k, bands[k]) for k in near if bands[k].differs]
     return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 

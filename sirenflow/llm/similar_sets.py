@@ -22,6 +22,8 @@ from sirenflow.llm.shingles import shingle_set
 from sirenflow.llm.storage import batch_of, map_batches, stored
 
 BLOCK_ROWS = 512
+# A lookup of bucket numbers is broadcast up to this many rows of 16 bytes.
+MOST_BROADCAST = 1 << 20
 _VOCABULARY_BLOCK = 4096
 
 _SET = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
@@ -113,18 +115,40 @@ def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of ``entries`` (bucket, doc_id) whose bucket holds several documents, with its first one as ``leader``."""
-    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader < last")
-    # Both sides hold far more rows than their files' sizes tell, so neither is broadcast.
-    return entries.join(shared.drop("last").hint("shuffle_merge"), "bucket")
+    """The rows of ``entries`` (bucket, doc_id) whose bucket holds several documents, with its first one as ``leader``.
+
+    Most shared buckets hold two documents, which their least and greatest id
+    name; only for larger ones are the entries looked up again.
+    """
+    shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+    shared = stored(shared.where("leader < last"), "shared-buckets")
+    pairs = shared.where("n = 2").select("bucket", F.explode(F.array("leader", "last")).alias("doc_id"), "leader")
+    larger = shared.where("n > 2").select("bucket", "leader")
+    # Entries are far more than their files' sizes tell, so they are never broadcast.
+    larger = F.broadcast(larger) if larger.count() <= MOST_BROADCAST else larger.hint("shuffle_merge")
+    return pairs.unionByName(entries.join(larger, "bucket"))
 
 
-def _leader_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    pairs = members.where("doc_id <> leader").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct()
+def _pair_links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     set_a, set_b = (sets.select(F.col("doc_id").alias(s), F.col("shingles").alias(f"set_{s}")) for s in "ab")
     return _confirm(pairs.join(set_a, "a").join(set_b, "b"), percent)
 
 
+def _leader_components(members: DataFrame, sets: DataFrame, percent: int, known: DataFrame | None = None) -> DataFrame:
+    """Components by links to the leaders of buckets, on top of the ``known`` ones.
+
+    A document first meets the leader that it shares most buckets with, then
+    one leader of every component that it is not part of yet.
+    """
+    met = stored(members.where("doc_id <> leader").groupBy(F.col("leader").alias("a"), F.col("doc_id").alias("b")).agg(F.count("*").alias("n")), "leaders")
+    links = _pair_links(met.groupBy("b").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a")), sets, percent)
+    components = connected_components(links if known is None else links.unionByName(known.toDF("a", "b")))
+    of_a, of_b = (components.select(F.col("node").alias(s), F.col("component").alias(f"of_{s}")) for s in "ab")
+    apart = met.join(of_a, "a", "left").join(of_b, "b", "left").withColumn("of_a", F.coalesce("of_a", "a"))
+    apart = apart.where(F.col("of_a") != F.coalesce("of_b", "b")).groupBy("b", "of_a").agg(F.max_by("a", F.struct("n", -F.col("a"))).alias("a"))
+    return connected_components(_pair_links(apart.select("a", "b"), sets, percent).unionByName(components.toDF("a", "b")))
+
+
 def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     """Members of buckets with several components: bucket, size, doc_id and component."""
     placed = members.join(components, members["doc_id"] == components["node"], "left").select(
@@ -166,14 +190,13 @@ def similar_components(docs: DataFrame, members: DataFrame, percent: int, words:
     are looked for.
     """
     sets = stored(_shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id"), words), "shingle-sets")
-    components = connected_components(_leader_links(members, sets, percent))
+    components = _leader_components(members, sets, percent)
     left = stored(_open_members(members, components), "open-buckets")
     links = [_compare_blocks(left.where(F.col("size") <= BLOCK_ROWS).join(sets, "doc_id"), percent)]
     large = left.where(F.col("size") > BLOCK_ROWS).select("doc_id").distinct()
     if not large.isEmpty():
         rare = stored(shared_buckets(_rarest_shingles(sets.join(large, "doc_id"), percent)), "rare-shingles")
-        more = _leader_links(rare, sets, percent)
-        components = connected_components(more.unionByName(components.toDF("a", "b")))
+        components = _leader_components(rare, sets, percent, components)
         links.append(_compare_blocks(_open_members(rare, components).join(sets, "doc_id"), percent))
     for found in links:
         components = components.toDF("a", "b").unionByName(found)
