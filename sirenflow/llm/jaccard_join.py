@@ -22,7 +22,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenflow.llm.shingles import shingle_set
@@ -150,12 +150,17 @@ def _keyed_sets(docs: DataFrame, words: int, bands: list[Band]) -> DataFrame:
     return map_batches(docs, keyed, "doc_id long, digest binary, keys array<long>")
 
 
-def _with_enough_in_common(members: DataFrame) -> DataFrame:
-    """Members of buckets, less documents that share too few units in a band to have a partner there."""
+def _cheapest(members: DataFrame) -> DataFrame:
+    """Members of buckets, less the largest buckets that each document can spare.
+
+    In each band a document leaves out as many units as the band spares, in an
+    order that is the same for all. Similar documents share more units than
+    that, so the smallest bucket that they share is left out by neither.
+    """
     spare = F.element_at(F.array(*map(F.lit, SPARE)), F.expr("int((bucket & 63) >> 2) + 1"))
-    units = members.groupBy("doc_id", F.expr("bucket & 2").alias("odd")).agg(F.sum(F.expr("1 + (bucket & 1)")).alias("units"), F.max(spare).alias("spare"))
-    enough = units.where("units > spare").select("doc_id", "odd")
-    return members.withColumn("odd", F.expr("bucket & 2")).join(enough.hint("shuffle_merge"), ["doc_id", "odd"]).select("bucket", "doc_id")
+    order = Window.partitionBy("doc_id", F.expr("bucket & 2")).orderBy(F.desc("n"), "bucket")
+    units = F.sum(F.expr("1 + (bucket & 1)")).over(order)
+    return members.withColumn("units", units).where(F.col("units") > spare).select("bucket", "doc_id")
 
 
 def jaccard_components(docs: DataFrame, percent: int = LEAST_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
@@ -181,6 +186,6 @@ def jaccard_components(docs: DataFrame, percent: int = LEAST_PERCENT, words: int
     keyed = _keyed_sets(docs.where("doc_id is not null"), words, bands).where("size(keys) > 0")
     classes = stored(keyed.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.min_by("keys", "doc_id").alias("keys")), "keyed-sets")
     shared = stored(shared_buckets(classes.select(F.explode("keys").alias("bucket"), F.col("first_id").alias("doc_id"))), "shared-keys")
-    members = stored(shared_buckets(_with_enough_in_common(shared)), "candidates")
+    members = stored(shared_buckets(_cheapest(shared)), "candidates")
     firsts = sizes.where("doc_id is not null and n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
     return grouped(sizes, firsts, similar_components(docs, members, percent, words)).drop("kept")

@@ -22,7 +22,7 @@ from sirenflow.llm.shingles import shingle_set
 from sirenflow.llm.storage import batch_of, map_batches, stored
 
 BLOCK_ROWS = 512
-# A lookup of bucket numbers is broadcast up to this many rows of 16 bytes.
+# A lookup of bucket numbers is broadcast up to this many rows of 24 bytes.
 MOST_BROADCAST = 1 << 20
 _VOCABULARY_BLOCK = 4096
 
@@ -83,14 +83,14 @@ def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
 def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
     """Links between the components of each bucket, no more than join them.
 
-    ``members`` has bucket, size, doc_id, component and shingles. A bucket is
-    cut into blocks, and every two blocks meet in a group of their own.
+    ``members`` has merged, bucket, size, doc_id, component and shingles; the
+    first two tell groups apart. A bucket is cut into blocks, and every two blocks meet in a group of their own.
     """
     blocks = F.ceil(F.col("size") / BLOCK_ROWS)
     dealt = members.withColumn("n", blocks).withColumn("own", F.pmod(F.xxhash64("doc_id"), "n")).withColumn(
         "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1))
     )
-    dealt = dealt.select("bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "shingles")
+    dealt = dealt.select("merged", "bucket", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "component", "shingles")
 
     def compare(group: pa.Table) -> pa.Table:
         ids, component = group["doc_id"].to_pylist(), group["component"].to_numpy()
@@ -111,19 +111,19 @@ def _compare_blocks(members: DataFrame, percent: int) -> DataFrame:
                 links.append((ids[i], ids[j]))
         return pa.Table.from_batches([batch_of(_LINK, *(zip(*links) if links else ([], [])))])
 
-    return dealt.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+    return dealt.groupBy("merged", "bucket", "low", "high").applyInArrow(compare, "a long, b long")
 
 
 def shared_buckets(entries: DataFrame) -> DataFrame:
-    """The rows of ``entries`` (bucket, doc_id) whose bucket holds several documents, with its first one as ``leader``.
+    """The rows of ``entries`` (bucket, doc_id) whose bucket holds several documents, with its first one as ``leader`` and their number ``n``.
 
     Most shared buckets hold two documents, which their least and greatest id
     name; only for larger ones are the entries looked up again.
     """
     shared = entries.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
     shared = stored(shared.where("leader < last"), "shared-buckets")
-    pairs = shared.where("n = 2").select("bucket", F.explode(F.array("leader", "last")).alias("doc_id"), "leader")
-    larger = shared.where("n > 2").select("bucket", "leader")
+    pairs = shared.where("n = 2").select("bucket", F.explode(F.array("leader", "last")).alias("doc_id"), "leader", "n")
+    larger = shared.where("n > 2").select("bucket", "leader", "n")
     # Entries are far more than their files' sizes tell, so they are never broadcast.
     larger = F.broadcast(larger) if larger.count() <= MOST_BROADCAST else larger.hint("shuffle_merge")
     return pairs.unionByName(entries.join(larger, "bucket"))
@@ -162,6 +162,25 @@ def _open_members(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.join(split, "bucket")
 
 
+def _merged(members: DataFrame) -> DataFrame:
+    """``members`` of open buckets, with overlapping buckets merged where that moves fewer sets.
+
+    A set is sent to as many blocks as its bucket has. Documents of many small
+    buckets that overlap are cheaper to compare in one group.
+    """
+    first = members.groupBy("bucket").agg(F.min("doc_id").alias("first"))
+    clusters = connected_components(members.join(first, "bucket").select("first", "doc_id")).withColumnRenamed("component", "cluster")
+    placed = members.join(clusters, members["doc_id"] == clusters["node"])
+    blocks = F.ceil(F.col("size") / BLOCK_ROWS)
+    cost = placed.groupBy("cluster", "doc_id").agg(F.sum(blocks).alias("sent")).groupBy("cluster").agg(F.sum("sent").alias("sent"), F.count("*").alias("together"))
+    cheap = cost.where(F.col("together") * F.ceil(F.col("together") / BLOCK_ROWS) <= F.col("sent")).select("cluster", "together")
+    placed = placed.join(cheap, "cluster", "left")
+    bucket = F.when(F.col("together").isNull(), F.col("bucket")).otherwise(F.col("cluster"))
+    return placed.select(
+        F.col("together").isNotNull().alias("merged"), bucket.alias("bucket"), F.coalesce("together", "size").alias("size"), "doc_id", F.col("component")
+    ).distinct()
+
+
 def _rarest_shingles(sets: DataFrame, percent: int) -> DataFrame:
     """Rows (bucket, doc_id): the shingles of each set of which a similar set must share one.
 
@@ -191,13 +210,14 @@ def similar_components(docs: DataFrame, members: DataFrame, percent: int, words:
     """
     sets = stored(_shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id"), words), "shingle-sets")
     components = _leader_components(members, sets, percent)
-    left = stored(_open_members(members, components), "open-buckets")
-    links = [_compare_blocks(left.where(F.col("size") <= BLOCK_ROWS).join(sets, "doc_id"), percent)]
-    large = left.where(F.col("size") > BLOCK_ROWS).select("doc_id").distinct()
+    left = stored(_merged(stored(_open_members(members, components), "open-buckets")), "open-groups")
+    is_large = ~F.col("merged") & (F.col("size") > BLOCK_ROWS)
+    links = [_compare_blocks(left.where(~is_large).join(sets, "doc_id"), percent)]
+    large = left.where(is_large).select("doc_id").distinct()
     if not large.isEmpty():
         rare = stored(shared_buckets(_rarest_shingles(sets.join(large, "doc_id"), percent)), "rare-shingles")
         components = _leader_components(rare, sets, percent, components)
-        links.append(_compare_blocks(_open_members(rare, components).join(sets, "doc_id"), percent))
+        links.append(_compare_blocks(_merged(stored(_open_members(rare, components), "open-buckets")).join(sets, "doc_id"), percent))
     for found in links:
         components = components.toDF("a", "b").unionByName(found)
     return connected_components(components)
