@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sirenflow import schema as S
 from sirenflow.plans import staging
 from sirenflow.session import checkpoint_dir
 from sirenflow.sources import tables
@@ -46,6 +47,8 @@ class IncidentTables:
         if share is None:
             share = spark.conf.get(SHARE_SETTING, "true").lower() == "true"
         self.share = share
+        # Where the written copies lie, by table name.
+        self.written: dict[str, str] = {}
 
     @cached_property
     def feed(self) -> DataFrame:
@@ -86,6 +89,7 @@ class IncidentTables:
         except AnalysisException:
             rows = []
         if rows:
+            self.written[name] = rows[0]["path"]
             return self.spark.read.parquet(rows[0]["path"])
         token = uuid.uuid4().hex
         path = f"{self._shared_dir}/{name}-{token}"
@@ -94,13 +98,14 @@ class IncidentTables:
             [(path, datetime.datetime.now().isoformat())], "path string, written_at string"
         )
         record.coalesce(1).write.parquet(f"{commits}/{token}")
+        self.written[name] = path
         return self.spark.read.parquet(path)
 
     @cached_property
     def staged(self) -> DataFrame:
         if not self.share:
             return staging.stage_incidents(self.feed)
-        return self._materialized("stg_incident", lambda: staging.stage_incidents(self.feed))
+        return self._materialized(S.STAGED_TABLE, lambda: staging.stage_incidents(self.feed))
 
     def _enrich(self) -> DataFrame:
         return staging.enrich_incidents(self.staged, self.call_types, self.dispositions)
@@ -109,4 +114,4 @@ class IncidentTables:
     def enriched(self) -> DataFrame:
         if not self.share:
             return self._enrich()
-        return self._materialized("int_enrichment", self._enrich)
+        return self._materialized(S.ENRICHED_TABLE, self._enrich)

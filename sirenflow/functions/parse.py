@@ -37,9 +37,12 @@ def safe_int(c: Column | str, trimmed: bool = False) -> Column:
 
     Signs, fractions, exponents and surrounding spaces are accepted; fractions
     are rounded half away from zero. Going through an exact decimal keeps
-    ``12.5`` from turning into 12 (binary float) and lets ``1e2`` parse.
+    ``12.5`` from turning into 12 (binary float) and lets ``1e2`` parse. Digits
+    beyond the 27th decimal are cut first: the decimal type would round them,
+    and a value just below a half would be rounded twice.
     """
     s = _col(c) if trimmed else clean_text(_col(c))
-    exact = F.round(s.try_cast("decimal(38,18)"), 0).try_cast("int")
+    cut = F.regexp_replace(s, r"(\.[0-9]{27})[0-9]+", "$1")
+    exact = F.round(cut.try_cast("decimal(38,27)"), 0).try_cast("int")
     # Plain digits of at most nine places always fit and need no decimal.
     return F.when(s.rlike(r"\A[0-9]{1,9}\z"), s.try_cast("int")).otherwise(exact)

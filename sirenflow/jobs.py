@@ -39,7 +39,7 @@ def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the staged table, run its three checks, and return the staged rows."""
     t = IncidentTables(spark, data_dir)
     base = scratch_path(spark, "stage")
-    staged = sinks.publish(t.staged, f"{base}/stg_incident")
+    staged = t.staged if t.share else sinks.publish(t.staged, f"{base}/{S.STAGED_TABLE}")
     sinks.publish(quality.staged_quality(staged), f"{base}/staged_quality_checks")
     return staged
 
@@ -47,7 +47,7 @@ def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the enriched table once and return it."""
     t = IncidentTables(spark, data_dir)
-    return sinks.publish(t.enriched, f"{scratch_path(spark, 'enrich')}/int_enrichment")
+    return t.enriched if t.share else sinks.publish(t.enriched, f"{scratch_path(spark, 'enrich')}/{S.ENRICHED_TABLE}")
 
 
 def check_unique_incident_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,9 @@ def check_staged_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_reporting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nightly build into a fresh folder; one row per published table with its row count."""
     t = IncidentTables(spark, data_dir)
-    staged = t.staged if t.share else None
-    return pipeline.refresh(spark, t.feed, t.call_types, t.dispositions, scratch_path(spark, "reporting"), staged)
+    if t.share:
+        t.enriched.schema  # written now, if not before
+    return pipeline.refresh(spark, t.feed, t.call_types, t.dispositions, scratch_path(spark, "reporting"), t.written)
 
 
 # The nine published reports -----------------------------------------------------
@@ -205,6 +206,14 @@ def withdraw_load(spark: SparkSession, data_dir: str, run_id: str | None = None)
     return sinks.publish(stager.staged(), f"{base}/{S.STAGED_TABLE}")
 
 
+def trace_staged_incidents_to_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.trace_to_loads(IncidentTables(spark, data_dir).feed)
+
+
+def consolidate_incident_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.consolidate_versions(IncidentTables(spark, data_dir).feed)
+
+
 def staged_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changes_by_load(IncidentTables(spark, data_dir).feed)
 
@@ -285,6 +294,14 @@ def special_event_response_comparison(spark: SparkSession, data_dir: str) -> Dat
     return analytics.special_event_comparison(IncidentTables(spark, data_dir).enriched)
 
 
+def adjusted_response_by_dispatch_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.adjusted_response_by_area(IncidentTables(spark, data_dir).staged)
+
+
+def explain_response_time_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.response_change(IncidentTables(spark, data_dir).staged)
+
+
 def travel_time_by_dispatch_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.travel_time_by_area(IncidentTables(spark, data_dir).enriched)
 

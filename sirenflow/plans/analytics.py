@@ -203,7 +203,7 @@ def iterative_trimmed_mean(e: DataFrame, k: float = 3.0) -> DataFrame:
 def severity_changes(e: DataFrame) -> DataFrame:
     """How often severity changes between initial and final coding, per initial call-type description."""
     a, b = F.col("initial_severity_level_code"), F.col("final_severity_level_code")
-    digits = a.rlike("^[0-9]+$") & b.rlike("^[0-9]+$")
+    digits = a.rlike(r"\A[0-9]+\z") & b.rlike(r"\A[0-9]+\z")
     na, nb = a.try_cast("decimal(38,0)"), b.try_cast("decimal(38,0)")
     rows = e.where(a.isNotNull() & b.isNotNull())
     out = rows.groupBy("inital_call_type_desc").agg(
@@ -551,3 +551,64 @@ def stratified_sample(s: DataFrame, fraction: float = 0.01, seed: int = 17) -> D
     scale = 1_000_000_000
     draw = F.pmod(F.xxhash64(F.col("cad_incident_id"), F.lit(seed)), F.lit(scale))
     return s.where(draw < F.lit(int(round(fraction * scale))))
+
+
+# Response times given the calls -----------------------------------------------------
+
+# Calls of one kind are expected to be answered alike.
+KIND = ["initial_call_type", "initial_severity_level_code"]
+
+
+def _measured_by(s: DataFrame, *groups: str) -> DataFrame:
+    """Measured incidents (n) and their summed response seconds (total) per group and kind of call."""
+    measured = _valid(s).where(F.col(RESPONSE).isNotNull())
+    return measured.groupBy(*groups, *KIND).agg(_count().alias("n"), F.sum(RESPONSE).alias("total"))
+
+
+def adjusted_response_by_area(s: DataFrame) -> DataFrame:
+    """Per dispatch area: its mean response, and what the citywide means of its kinds of call would give."""
+    kind = Window.partitionBy(*KIND)
+    citywide = F.sum("total").over(kind) / F.sum("n").over(kind)
+    areas = _measured_by(s, "incident_dispatch_area").withColumn("expected", F.col("n") * citywide)
+    areas = areas.groupBy("incident_dispatch_area").agg(F.sum("n").alias("incidents"), F.sum("total").alias("total"), F.sum("expected").alias("expected"))
+    return areas.select(
+        "incident_dispatch_area",
+        "incidents",
+        (F.col("total") / F.col("incidents")).alias("avg_response_seconds"),
+        (F.col("expected") / F.col("incidents")).alias("expected_response_seconds"),
+        safe_ratio(F.col("total"), F.col("expected")).alias("response_ratio"),
+    )
+
+
+def response_change(s: DataFrame) -> DataFrame:
+    """Per borough and month: the mean response, its change, and the shares of mix and pace in it.
+
+    A month is compared with the borough's last one that has measured
+    incidents. The mix effect weighs the changed share of each kind of call by
+    its mean response, the pace effect its changed response by its mean share.
+    """
+    dated = s.where(F.col("incident_datetime").isNotNull()).withColumn("month", F.trunc("incident_datetime", "month"))
+    kinds = _measured_by(dated, "borough", "month")
+    in_order = Window.partitionBy("borough").orderBy("month")
+    months = kinds.groupBy("borough", "month").agg(F.sum("n").alias("incidents"), (F.sum("total") / F.sum("n")).alias("mean"))
+    months = months.withColumn("next_month", F.lead("month").over(in_order))
+    shares = kinds.join(months, ["borough", "month"]).withColumn("share", F.col("n") / F.col("incidents")).withColumn("pace", F.col("total") / F.col("n"))
+    # Each kind counts in its own month, and as the earlier one in the next.
+    now = shares.select("borough", "month", *KIND, "share", "pace", F.lit(None).cast("double").alias("share_0"), F.lit(None).cast("double").alias("pace_0"))
+    earlier = shares.where("next_month is not null").select(
+        "borough", F.col("next_month").alias("month"), *KIND, F.lit(None).cast("double").alias("share"), F.lit(None).cast("double").alias("pace"),
+        F.col("share").alias("share_0"), F.col("pace").alias("pace_0"),
+    )
+    both = now.unionByName(earlier).groupBy("borough", "month", *KIND).agg(*[F.max(c).alias(c) for c in ("share", "pace", "share_0", "pace_0")])
+    share, share_0 = F.coalesce("share", F.lit(0.0)), F.coalesce("share_0", F.lit(0.0))
+    pace, pace_0 = F.coalesce("pace", "pace_0"), F.coalesce("pace_0", "pace")
+    effects = both.groupBy("borough", "month").agg(
+        F.sum((share - share_0) * (pace + pace_0) / 2).alias("mix_effect"), F.sum((pace - pace_0) * (share + share_0) / 2).alias("pace_effect")
+    )
+    change = F.col("mean") - F.lag("mean").over(in_order)
+    out = months.withColumn("change_seconds", change).join(effects, ["borough", "month"])
+    compared = F.col("change_seconds").isNotNull()
+    return out.select(
+        "borough", "month", "incidents", F.col("mean").alias("avg_response_seconds"), "change_seconds",
+        *[F.when(compared, F.col(c)).alias(c) for c in ("mix_effect", "pace_effect")],
+    )

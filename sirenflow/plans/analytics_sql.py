@@ -377,3 +377,42 @@ numbered AS (
 SELECT incident_dispatch_area, min(t) AS episode_start, max(t) AS episode_end, CAST(COUNT(*) AS BIGINT) AS incidents
 FROM numbered GROUP BY incident_dispatch_area, ep
 """)
+
+_KIND = "initial_call_type, initial_severity_level_code"
+
+ADJUSTED_RESPONSE_BY_DISPATCH_AREA_SQL = over_staged(f"""
+SELECT incident_dispatch_area, COUNT(*) AS incidents, AVG(incident_response_seconds_qy) AS avg_response_seconds,
+       AVG(expected) AS expected_response_seconds, SUM(incident_response_seconds_qy) / NULLIF(SUM(expected), 0) AS response_ratio
+FROM (
+  SELECT *, AVG(incident_response_seconds_qy) OVER (PARTITION BY {_KIND}) AS expected
+  FROM staged WHERE {_VALID} AND incident_response_seconds_qy IS NOT NULL
+) GROUP BY incident_dispatch_area
+""")
+
+_SAME_KIND = "{0}.initial_call_type IS NOT DISTINCT FROM k.initial_call_type AND {0}.initial_severity_level_code IS NOT DISTINCT FROM k.initial_severity_level_code"
+
+EXPLAIN_RESPONSE_TIME_CHANGE_SQL = over_staged(f"""
+, kinds AS (
+  SELECT borough, CAST(date_trunc('month', incident_datetime) AS DATE) AS month, {_KIND},
+         COUNT(*) AS n, AVG(incident_response_seconds_qy) AS mean
+  FROM staged WHERE {_VALID} AND incident_response_seconds_qy IS NOT NULL AND incident_datetime IS NOT NULL
+  GROUP BY ALL
+),
+months AS (
+  SELECT *, lag(month) OVER w AS month_0, lag(mean) OVER w AS mean_0, lag(incidents) OVER w AS incidents_0
+  FROM (SELECT borough, month, CAST(SUM(n) AS BIGINT) AS incidents, SUM(n * mean) / SUM(n) AS mean FROM kinds GROUP BY borough, month)
+  WINDOW w AS (PARTITION BY borough ORDER BY month)
+),
+present AS (SELECT DISTINCT m.*, {_KIND} FROM months m JOIN kinds k ON k.borough = m.borough AND k.month IN (m.month, m.month_0)),
+compared AS (
+  SELECT k.*, coalesce(now.n / k.incidents, 0) AS s, coalesce(old.n / k.incidents_0, 0) AS s0,
+         coalesce(now.mean, old.mean) AS a, coalesce(old.mean, now.mean) AS a0
+  FROM present k
+  LEFT JOIN kinds now ON now.borough = k.borough AND now.month = k.month AND {_SAME_KIND.format("now")}
+  LEFT JOIN kinds old ON old.borough = k.borough AND old.month = k.month_0 AND {_SAME_KIND.format("old")}
+)
+SELECT borough, month, incidents, mean AS avg_response_seconds, mean - mean_0 AS change_seconds,
+       CASE WHEN month_0 IS NOT NULL THEN SUM((s - s0) * (a + a0) / 2) END AS mix_effect,
+       CASE WHEN month_0 IS NOT NULL THEN SUM((a - a0) * (s + s0) / 2) END AS pace_effect
+FROM compared GROUP BY borough, month, incidents, mean, mean_0, month_0
+""")

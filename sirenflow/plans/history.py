@@ -116,3 +116,33 @@ def version_history(feed: DataFrame) -> DataFrame:
         "valid_to",
         F.col("valid_to").isNull().alias("is_current"),
     )
+
+
+def trace_to_loads(feed: DataFrame) -> DataFrame:
+    """Per staged incident: the load that first brought its current content, and how many loads did.
+
+    Rows count as the same content if all staged columns are equal once
+    cleaned. With one load, withdrawing it would change or remove the incident.
+    """
+    rows = clean_records(feed, keep=(S.RUN_ID, S.INGESTION_TIME))
+    per_load = rows.groupBy(*S.STAGED_COLUMNS, S.RUN_ID).agg(F.min(S.INGESTION_TIME).alias("t"))
+    contents = per_load.groupBy(*S.STAGED_COLUMNS).agg(F.min(F.struct("t", S.RUN_ID)).alias("first"), F.count("*").alias("loads"))
+    current = keep_latest(contents, ["cad_incident_id"], S.VERSION_ORDER).where(F.col("borough") != S.UNKNOWN_BOROUGH)
+    return current.select("cad_incident_id", f"first.{S.RUN_ID}", F.col("first.t").alias(S.INGESTION_TIME), "loads")
+
+
+def consolidate_versions(feed: DataFrame) -> DataFrame:
+    """One complete record per incident: what its latest version lacks comes from its next best ones.
+
+    Every column by itself takes its value from the latest version that has
+    one; an unknown borough is none. Rows without an id, and incidents for which
+    no version names a borough, are left out.
+    """
+    rows = clean_records(feed).where("cad_incident_id <> ''")
+    rest = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id"]
+    version = F.struct(*S.VERSION_ORDER, *[c for c in rest if c not in S.VERSION_ORDER])
+    # Distinct versions first, so repeated rows don't reach the wider aggregate.
+    versions = rows.distinct().withColumn("version", version)
+    known = {c: F.col(c).isNotNull() for c in rest} | {"borough": F.col("borough") != S.UNKNOWN_BOROUGH}
+    filled = versions.groupBy("cad_incident_id").agg(*[F.max_by(c, F.when(known[c], F.col("version"))).alias(c) for c in rest])
+    return filled.where("borough is not null").select(*S.STAGED_COLUMNS)

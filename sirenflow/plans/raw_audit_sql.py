@@ -149,3 +149,23 @@ SELECT 'call_types' AS lookup, call_type_code AS code, call_type_description AS
 UNION ALL
 SELECT 'dispositions', disposition_code, disposition_description FROM dispositions
 """
+
+TRACE_STAGED_INCIDENTS_TO_LOADS_SQL = f"""
+WITH staged AS ({STAGE_INCIDENTS_SQL}), cleaned AS ({CLEANED_RECORDS_SQL})
+SELECT s.cad_incident_id, min_by(c.run_id, (c.ingestion_time, c.run_id)) AS run_id, min(c.ingestion_time) AS ingestion_time,
+       count(DISTINCT c.run_id) AS loads
+FROM staged s JOIN cleaned c ON {" AND ".join(f"s.{c} IS NOT DISTINCT FROM c.{c}" for c in S.STAGED_COLUMNS)}
+GROUP BY s.cad_incident_id
+"""
+
+_OTHERS = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id"]
+_RANK = ", ".join(f"{c} DESC NULLS LAST" for c in S.VERSION_ORDER + [c for c in _OTHERS if c not in S.VERSION_ORDER])
+
+CONSOLIDATE_INCIDENT_VERSIONS_SQL = f"""
+WITH ranked AS (
+  SELECT * REPLACE (NULLIF(borough, 'UNKNOWN') AS borough), row_number() OVER (PARTITION BY cad_incident_id ORDER BY {_RANK}) AS place
+  FROM ({CLEANED_RECORDS_SQL}) WHERE cad_incident_id <> ''
+)
+SELECT cad_incident_id, {", ".join(f"arg_min({c}, place) FILTER ({c} IS NOT NULL) AS {c}" for c in _OTHERS)}
+FROM ranked GROUP BY cad_incident_id HAVING count(borough) > 0
+"""

@@ -72,15 +72,16 @@ def read_lookup(spark: SparkSession, path: str, code: str, description: str) ->
 
     Both columns are read as text under an explicit schema, so numeric-looking
     codes keep their exact spelling. Quoted fields may hold commas; CRLF line
-    ends, backslashes, non-ASCII text and trailing spaces are kept as written;
-    a fully empty row becomes an all-NULL row.
+    ends, backslashes, line breaks, non-ASCII text and outer spaces are kept as
+    written; an empty value is NULL, quoted or not.
     """
     schema = T.StructType(
         [T.StructField(code, T.StringType(), True), T.StructField(description, T.StringType(), True)]
     )
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -89,3 +90,4 @@ def read_lookup(spark: SparkSession, path: str, code: str, description: str) ->
         .option("mode", "PERMISSIVE")
         .csv(path)
     )
+    return rows.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in (code, description)])

@@ -35,6 +35,8 @@ CASES = [
     (jobs.lifecycle_order_violations, A.LIFECYCLE_ORDER_VIOLATIONS_SQL),
     (jobs.response_seconds_mismatch, A.RESPONSE_SECONDS_MISMATCH_SQL),
     (jobs.likely_duplicate_calls, A.LIKELY_DUPLICATE_CALLS_SQL),
+    (jobs.adjusted_response_by_dispatch_area, A.ADJUSTED_RESPONSE_BY_DISPATCH_AREA_SQL),
+    (jobs.explain_response_time_change, A.EXPLAIN_RESPONSE_TIME_CHANGE_SQL),
     (jobs.peak_concurrent_open_incidents, A.PEAK_CONCURRENT_OPEN_INCIDENTS_SQL),
     (jobs.area_activity_episodes, A.AREA_ACTIVITY_EPISODES_SQL),
 ]

@@ -45,7 +45,7 @@ def test_safe_timestamp(spark, raw, want):
     "raw,want",
     [(" 12 ", 12), ("+12", 12), ("12.0", 12), ("12.4", 12), ("12.5", 13), ("-12.5", -13), ("1e2", 100), ("-7", -7),
      (" 12", 12), ("", None), ("abc", None), ("NaN", None), ("2147483648", None), ("2147483647", 2147483647),
-     ("x", None), (None, None)],
+     ("x", None), (None, None), ("0.4999999999999999999999", 0), ("0." + "4" + "9" * 40, 0), ("-0.5" + "0" * 40, -1)],
 )
 def test_safe_int(spark, raw, want):
     assert _one(spark, safe_int, raw) == want

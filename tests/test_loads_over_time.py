@@ -67,9 +67,29 @@ def test_withdrawn_load_leaves_both_tables(spark, feed):
         assert raw.count() == 7 and raw.where("run_id = 'b'").count() == 0
         expected = staging.stage_incidents(feed.where("run_id <> 'b'"))
         assert sorted(map(str, stager.staged().collect())) == sorted(map(str, expected.collect()))
-    assert stager.run(feed) == 0 and stager.staged().where("cad_incident_id = '1'").first().borough == "BRONX"
-    # The load may land again later.
-    assert sinks.load_raw(feed.where("run_id = 'b'"), f"{base}/raw", "append").count() == 9
+    assert stager.run(raw) == 0 and stager.staged().where("cad_incident_id = '1'").first().borough == "BRONX"
+    # The load may land again later, and is then staged again.
+    raw = sinks.load_raw(feed.where("run_id = 'b'"), f"{base}/raw", "append")
+    assert raw.count() == 9 and stager.run(raw) == 1
+    assert sorted(map(str, stager.staged().collect())) == sorted(map(str, staging.stage_incidents(feed).collect()))
+
+
+def test_crash_keeps_the_loads_before_it(spark, feed, monkeypatch):
+    stager = ingest.IncrementalStager(spark, tempfile.mkdtemp(prefix="crash-"), at_once=1)
+    note = stager._note
+
+    def fail_at_third(run_ids, versions):
+        if run_ids == ["c"]:
+            raise ConnectionError("made up")
+        note(run_ids, versions)
+
+    monkeypatch.setattr(stager, "_note", fail_at_third)
+    with pytest.raises(ConnectionError):
+        stager.run(feed)
+    assert stager.committed_runs() == ["a", "b"]
+    restarted = ingest.IncrementalStager(spark, stager.state_dir)
+    restarted.run(feed)
+    assert sorted(map(str, restarted.staged().collect())) == sorted(map(str, staging.stage_incidents(feed).collect()))
 
 
 def test_withdrawing_the_largest_load_of_stored_tables(spark, odd):

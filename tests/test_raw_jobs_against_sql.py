@@ -28,6 +28,8 @@ CASES = [
     (jobs.incident_version_counts, raw_audit_sql.INCIDENT_VERSION_COUNTS_SQL),
     (jobs.version_field_changes, raw_audit_sql.VERSION_FIELD_CHANGES_SQL),
     (jobs.late_arrival_delay_distribution, raw_audit_sql.LATE_ARRIVAL_DELAY_DISTRIBUTION_SQL),
+    (jobs.trace_staged_incidents_to_loads, raw_audit_sql.TRACE_STAGED_INCIDENTS_TO_LOADS_SQL),
+    (jobs.consolidate_incident_versions, raw_audit_sql.CONSOLIDATE_INCIDENT_VERSIONS_SQL),
     (jobs.approx_top_call_types, raw_audit_sql.APPROX_TOP_CALL_TYPES_SQL),
 ]
 

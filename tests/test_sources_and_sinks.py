@@ -45,9 +45,9 @@ def flaky(spark):
 
 
 @pytest.mark.parametrize("n", [7, 6, 0])
-def test_every_record_once(spark, n):
+def test_every_record_once(spark, flaky, n):
     path = _dump(_records(n))
-    df = paged.read_paged(spark, "sirenflow.sources.paged:JsonLinesFetcher", page_size=3, wait_s=0, path=path)
+    df = paged.read_paged(spark, flaky, page_size=3, wait_s=0, path=path)
     assert df.columns == S.RAW_FIELDS
     rows = df.collect()
     assert sorted(r["cad_incident_id"] for r in rows) == sorted(r["cad_incident_id"] for r in _records(n))
@@ -86,6 +86,41 @@ def test_pull_into_raw_reports_what_a_failed_page_cost(spark, flaky):
     assert sinks.read_raw(spark, target).where(F.col("run_id") == part.run_id).count() == 3
 
 
+@pytest.mark.parametrize("block", [3, 4, 50])
+def test_pages_of_a_dump_and_a_resumed_pull(spark, block):
+    base, dump = tempfile.mkdtemp(prefix="resumed-"), "sirenflow.sources.paged:DumpFetcher"
+    wanted = [r["cad_incident_id"] for r in _records(11)]
+    paged.save_dump(records.read_records(spark, _dump(_records(11))), f"{base}/dump", block)
+    fetcher = paged.DumpFetcher({"path": f"{base}/dump"})
+    assert fetcher.count(None) == 11
+    assert [r["cad_incident_id"] for k in range(0, 13, 3) for r in fetcher.page(k, 3, None)] == wanted
+    source = {"path": f"{base}/dump", "wait_s": 0}
+    first = ingest.pull_into_raw(spark, f"{base}/raw", dump, "append", page_size=3, down_from=6, **source).first()
+    assert (first.records, first.failed_page) == (6, 2)
+    second = ingest.resume_pull(spark, f"{base}/raw", dump, **source).first()
+    assert (second.records, second.failed_page) == (5, None)
+    assert ingest.resume_pull(spark, f"{base}/raw", dump, **source) is None
+    assert sorted(r[0] for r in sinks.read_raw(spark, f"{base}/raw").select("cad_incident_id").collect()) == wanted
+
+
+def test_http_queries(monkeypatch):
+    import io
+
+    asked = []
+
+    def answer(request, timeout):
+        asked.append((request.full_url, request.get_header("X-app-token"), timeout))
+        return io.BytesIO(b'[{"n": "12", "cad_incident_id": "1"}]')
+
+    monkeypatch.setattr(paged.urllib.request, "urlopen", answer)
+    # Made-up address and token.
+    fetcher = paged.HttpJsonFetcher({"url": "https://example.org/x.json", "token": "made up", "order": "cad_incident_id"})
+    assert fetcher.count("borough = 'BRONX'") == 12
+    assert fetcher.page(20, 10, None)[0]["cad_incident_id"] == "1"
+    assert asked[0] == ("https://example.org/x.json?%24select=count%28%2A%29+AS+n&%24where=borough+%3D+%27BRONX%27", "made up", 30.0)
+    assert asked[1][0] == "https://example.org/x.json?%24limit=10&%24offset=20&%24order=cad_incident_id"
+
+
 def test_record_files(spark):
     path = _dump(_records(5))
     df = records.read_records(spark, path)
