@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 
 from sirenflow.session import scratch_path, ship_package
@@ -39,11 +37,3 @@ def map_batches(df: DataFrame, function, schema: str) -> DataFrame:
 
 def batch_of(schema: pa.Schema, *columns) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
-
-
-def open_input(path: str) -> pa.NativeFile:
-    """Open a file for reads at any position, on local, HDFS or object storage."""
-    if path.startswith(("file:", "/")):
-        return pafs.LocalFileSystem().open_input_file(re.sub("^file:/*", "/", path))
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    return filesystem.open_input_file(inner)

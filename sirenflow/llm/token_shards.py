@@ -23,7 +23,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sirenflow.llm.storage import batch_of, map_batches, open_input
+from sirenflow.llm.storage import batch_of, map_batches
+from sirenflow.sources.files import open_input
 from sirenflow.llm.word_tokens import END_ID, text_encoder
 
 EMPTY_FRAME = b"P*M\x18\0\0\0\0"
