@@ -97,7 +97,11 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
-    """Add ``decoded``, the bytes that ``tokens`` stand for; null tokens stay null."""
+    """Add ``decoded``, the bytes that ``tokens`` stand for; null tokens stay null.
+
+    A column of that name is replaced.
+    """
+    encoded = encoded.drop("decoded")
 
     def decoded(batches):
         decode = byte_encoder(ranks_path).decode

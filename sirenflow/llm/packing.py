@@ -103,12 +103,14 @@ def pack(items: DataFrame, capacity: int = CAPACITY, length: str = "length") ->
     Rows of one sequence lie side by side from offset 0 and take at most
     ``capacity``. A length that is null, below 1 or above ``capacity`` has no
     place: both columns are null. Rows that repeat are packed one by one.
+    Columns of ``items`` named like the two results are replaced.
     """
     fits = F.coalesce(F.col(length).between(1, capacity), F.lit(False))
-    size = F.when(fits, F.col(length).cast("int")).otherwise(0)
+    size = F.when(fits, F.col(length).cast("int")).otherwise(0).alias("_size")
     tie = F.xxhash64(*[c for c, t in items.dtypes if not t.startswith(("map", "variant"))])
     # Written once; only sizes and row numbers are sorted, and the places join the rows at the end.
-    sized = stored(items.withColumns({"_size": size, "_tie": tie, "_item": F.monotonically_increasing_id()}), "sized")
+    kept = [c for c in items.columns if c.lower() not in ("sequence_id", "offset")]
+    sized = stored(items.select(*kept, size, tie.alias("_tie"), F.monotonically_increasing_id().alias("_item")), "sized")
     ranked = sized.select("_item", "_size", "_tie").repartitionByRange("_size", "_tie").sortWithinPartitions("_size", "_tie")
     ranked = stored(ranked.drop("_tie").withColumn("_row", F.monotonically_increasing_id()), "ranked-by-length")
     part = F.shiftright("_row", 33)

@@ -70,12 +70,15 @@ def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES) -> list[froz
     pages = labelled.where("bad is not null").select(tokens("url").alias("items"), "bad").where(F.size("items") > 0)
     pages = stored(pages.withColumn("page", F.monotonically_increasing_id()), "labelled-urls")
     each = pages.select("page", "bad", F.explode("items").alias("token"))
-    counts = each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"))
+    pages_of = F.struct(F.sum(F.xxhash64("page").cast("decimal(38,0)")), F.bit_xor(F.xxhash64("page", F.lit(1)))).alias("pages")
+    counts = each.groupBy("token").agg(F.count("*").alias("n"), F.count_if("bad").alias("n_bad"), pages_of)
     is_rule = (F.col("n") >= least_pages) & (F.col("n_bad") >= LEAST_CONFIDENCE * F.col("n"))
     counts = stored(counts.where(F.col("n_bad") >= LEAST_CONFIDENCE * least_pages).withColumn("is_rule", is_rule), "url-tokens")
     rules = _collected(counts.where("is_rule").select(F.array("token")), 0)
 
-    items = each.join(counts.where("not is_rule").select("token"), "token").groupBy("page").agg(
+    together = counts.where("not is_rule").groupBy("n", "pages").agg(F.min("token").alias("token"), F.collect_list("token").alias("tokens"))
+    together = stored(together.select("token", "tokens"), "url-token-groups")
+    items = each.join(together.select("token"), "token").groupBy("page").agg(
         F.collect_list("token").alias("items"), F.first("bad").alias("bad")
     )
     items = stored(items.select(F.when(F.col("bad"), F.array_append("items", F.lit(_BAD))).otherwise(F.col("items")).alias("items")), "url-items")
@@ -87,8 +90,10 @@ def mine_rules(labelled: DataFrame, least_pages: int = LEAST_PAGES) -> list[froz
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=LEAST_CONFIDENCE).fit(items)
     found = model.associationRules.where(F.col("consequent")[0] == _BAD)
     found = found.where(F.round(F.col("support") / F.col("confidence") * total) >= least_pages)
-    found = stored(found.select("antecedent", F.size("antecedent").alias("size")), "url-rules")
-    for size in sorted(r.size for r in found.select("size").distinct().collect() if r.size > 1):
+    found = stored(found.select("antecedent", F.monotonically_increasing_id().alias("rule")), "url-combinations")
+    parts = found.select("rule", F.size("antecedent").alias("size"), F.explode("antecedent").alias("token")).join(together, "token")
+    found = stored(parts.groupBy("rule", "size").agg(F.flatten(F.collect_list("tokens")).alias("antecedent")), "url-rules")
+    for size in sorted(r.size for r in found.select("size").distinct().collect()):
         index = rule_index([r for r in rules if len(r) > 1])
         is_new = F.udf(lambda a, index=index: not any(r <= set(a) for t in a for r in index.get(t, ())), T.BooleanType())
         rules += _collected(found.where(F.col("size") == size).where(is_new("antecedent")).select("antecedent"), len(rules))

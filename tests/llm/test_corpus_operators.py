@@ -328,6 +328,22 @@ def test_fixed_and_mined_url_rules(spark):
     assert url_rules.mine_rules(spark.createDataFrame([], "url string, bad boolean")) == []
 
 
+def test_url_rules_of_pages_with_long_queries(spark):
+    query = "&".join(f"q{k}=1" for k in range(30))
+    # Made up: pages of one template, bad on one host's path only.
+    pages = [(f"http://h{i % 2}.test/{'a' if i % 4 < 2 else 'b'}/?{query}", i % 4 == 0) for i in range(180)]
+    found = url_rules.mine_rules(spark.createDataFrame(pages, "url string, bad boolean"))
+    assert frozenset(["host=h0", "path=a"]) in found and len(found) < 5
+
+
+def test_results_replace_columns_of_their_names(spark):
+    items = spark.createDataFrame([(1, 9, 9), (2, 8, 8)], "length int, offset int, sequence_id int")
+    assert sorted(r.offset for r in packing.pack(items, 3).collect()) == [0, 2]
+    encoded = byte_bpe.encode_documents(spark.createDataFrame([(1, "some text")], "doc_id long, text string"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    decoded = byte_bpe.decode_documents(encoded.withColumn("decoded", F.lit(1)), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    assert bytes(decoded.first().decoded) == b"some text"
+
+
 def test_url_rules_of_few_pages_among_many(spark, monkeypatch):
     n = F.col("id")
     bad_host = F.when(n < 25, F.lit("http://bad.test/a/")).when(n < 50, F.lit("http://mixed.test/bad/")).when(n < 100, F.lit("http://mixed.test/good/"))
