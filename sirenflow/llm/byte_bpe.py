@@ -23,12 +23,17 @@ from sirenflow.llm.storage import batch_of, map_batches
 # How a text is split before merging: contractions, then runs of letters,
 # numbers or other characters with a space before them, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-LEAF_CHARS = 1 << 14
-FIRST_WINDOW = 32
-
-# White space after a printable ASCII character or a Latin letter begins a new
-# token under the pattern, whatever stands before and after.
-_BORDER = re.compile("(?<=[!-~À-ÖØ-öø-ɏ])(?=[ \n])")
+LEAF_CHARS = 512
+FIRST_WINDOW = 16
+
+# Under the pattern a new token begins at these places, whatever stands before
+# and after: at white space after anything else, and at punctuation after a
+# letter (for scripts that are written without spaces). Python counts the
+# separators U+001C to U+001F as white space, the pattern doesn't.
+_BORDER = re.compile(
+    r"(?<=[\S\x1c-\x1f])(?=[^\S\x1c-\x1f])"
+    r"|(?<=[A-Za-z\u0e01-\u0e30\u3041-\u3093\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3])(?=[!-/:-@\[-`{-~\u3001-\u3003\u3008-\u3011\uff01-\uff0f])"
+)
 
 
 class ByteEncoder:
