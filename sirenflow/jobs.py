@@ -19,6 +19,7 @@ from sirenflow.plans import (
     ingest,
     lookups,
     models,
+    monthly_parts,
     pipeline,
     quality,
     raw_audit,
@@ -218,6 +219,20 @@ def staged_changes_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.changes_by_load(IncidentTables(spark, data_dir).feed)
 
 
+def refresh_changed_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the enriched table in monthly parts, and report which months each load changed.
+
+    The backlog is applied at once, then the newest load by itself, which
+    rewrites only the months that it changes.
+    """
+    t = IncidentTables(spark, data_dir)
+    parts = monthly_parts.MonthlyParts(spark, scratch_path(spark, "months"), t.call_types, t.dispositions)
+    loads = ingest.IncrementalStager.pending_loads(t.feed, ())
+    for some in (loads[:-1], loads[-1:]):
+        parts.refresh(t.feed, some)
+    return parts.changes()
+
+
 # Raw-feed audits ------------------------------------------------------------------
 
 

@@ -57,6 +57,27 @@ def changes_by_load(feed: DataFrame) -> DataFrame:
     return loads.join(changes, S.RUN_ID)
 
 
+def changes_by_month(rows: DataFrame, step: str) -> DataFrame:
+    """Per ``step`` and month of the incident time in which it changed staged incidents.
+
+    ``rows`` are staged columns and the step that brought them; those whose step
+    is NULL are the state before the first one. ``changed_incidents`` joined or left
+    the month or differ in any column; ``incidents`` are the month's afterwards.
+    """
+    now, before = _is_staged("now"), _is_staged("before")
+    to, since = (F.trunc(F.col(v)["incident_datetime"], "month") for v in ("now", "before"))
+    stays = now & before & to.eqNullSafe(since)
+    entry = [
+        F.when(now, F.struct(to.alias("incident_month"), F.when(stays, 0).otherwise(1).alias("d"))),
+        F.when(before & ~stays, F.struct(since.alias("incident_month"), F.lit(-1).alias("d"))),
+    ]
+    same = F.col("now").eqNullSafe(F.col("before"))
+    moves = _winners(rows, step).where(~same).select(step, F.inline(F.array_compact(F.array(*entry))))
+    each = moves.groupBy(step, "incident_month").agg(F.sum("d").alias("d"), F.count("*").alias("changed_incidents"))
+    upto = Window.partitionBy("incident_month").orderBy(step)
+    return each.withColumn("incidents", F.sum("d").over(upto)).where(F.col(step).isNotNull()).drop("d")
+
+
 def monthly_revisions(feed: DataFrame) -> DataFrame:
     """Incidents per borough and month as published at the end of each load month, with the change since.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sirenflow import jobs
-from sirenflow.plans import history, ingest, staging, timeline
+from sirenflow.plans import history, ingest, monthly_parts, staging, timeline
 from sirenflow.sources import pulls, sinks
 from sirenflow.sources.tables import conform_raw
 from sirenflow.streaming import incidents as stream
@@ -55,6 +55,56 @@ def test_monthly_revisions(feed):
     assert history.monthly_revisions(feed.limit(0)).count() == 0
 
 
+def months_restaged(feed):
+    """Changes per load and month, by staging the feed anew after every load."""
+    found, old, loads = {}, {}, []
+    for run in "abcd":
+        loads.append(run)
+        staged = staging.stage_incidents(feed.where(F.col("run_id").isin(loads))).collect()
+        new = {r.cad_incident_id: r for r in staged}
+        held, changed = {}, {}
+        for r in staged:
+            month = r.incident_datetime and r.incident_datetime.strftime("%Y-%m-01")
+            held[month] = held.get(month, 0) + 1
+        for i in old.keys() | new.keys():
+            if old.get(i) != new.get(i):
+                for month in {r.incident_datetime and r.incident_datetime.strftime("%Y-%m-01") for r in (old.get(i), new.get(i)) if r}:
+                    changed[month] = changed.get(month, 0) + 1
+        found |= {(run, month): (held.get(month, 0), n) for month, n in changed.items()}
+        old = new
+    return found
+
+
+@pytest.mark.parametrize("steps", [["abcd"], ["a", "b", "c", "d"], ["ab", "cd"]])
+def test_loads_rewrite_only_the_months_they_change(spark, feed, steps):
+    # One incident loses its time in the third load, and its month with it.
+    feed = feed.withColumn("incident_datetime", F.when(F.expr("run_id = 'c' and cad_incident_id = '2'"), None).otherwise(F.col("incident_datetime")))
+    lookups = (
+        spark.createDataFrame([("A", "made up")], "call_type_code string, call_type_description string"),
+        spark.createDataFrame([("1", "made up")], "disposition_code string, disposition_description string"),
+    )
+    parts = monthly_parts.MonthlyParts(spark, tempfile.mkdtemp(prefix="months-"), *lookups)
+    assert parts.table().count() == 0 and parts.changes().count() == 0
+    expected, before = months_restaged(feed), {}
+    for loads in steps:
+        rewritten = parts.refresh(feed, list(loads))
+        assert rewritten == sorted({month or "none" for run, month in expected if run in loads})
+        after = parts.part_paths()
+        assert all(after[p] == before[p] for p in before if p not in rewritten)
+        before = after
+    assert parts.refresh(feed) == []
+    found = {(r.run_id, r.incident_month and str(r.incident_month)): (r.incidents, r.changed_incidents) for r in parts.changes().collect()}
+    assert found == expected
+    whole = staging.enrich_incidents(staging.stage_incidents(feed), *lookups)
+    assert sorted(map(str, parts.table().collect())) == sorted(map(str, whole.collect()))
+
+
+def test_months_of_stored_tables_add_up(spark, odd):
+    months = {r.incident_month: r.incidents for r in jobs.refresh_changed_months(spark, odd).orderBy("ingestion_time", "run_id").collect()}
+    month = F.trunc("incident_datetime", "month").alias("month")
+    assert {m: n for m, n in months.items() if n} == dict(jobs.enrich_incidents(spark, odd).groupBy(month).count().collect())
+
+
 def test_withdrawn_load_leaves_both_tables(spark, feed):
     base = tempfile.mkdtemp(prefix="withdraw-")
     feed.write.parquet(f"{base}/given")
