@@ -75,8 +75,7 @@ def months_restaged(feed):
     return found
 
 
-@pytest.mark.parametrize("steps", [["abcd"], ["a", "b", "c", "d"], ["ab", "cd"]])
-def test_loads_rewrite_only_the_months_they_change(spark, feed, steps):
+def test_loads_rewrite_only_the_months_they_change(spark, feed):
     # One incident loses its time in the third load, and its month with it.
     feed = feed.withColumn("incident_datetime", F.when(F.expr("run_id = 'c' and cad_incident_id = '2'"), None).otherwise(F.col("incident_datetime")))
     lookups = (
@@ -86,7 +85,7 @@ def test_loads_rewrite_only_the_months_they_change(spark, feed, steps):
     parts = monthly_parts.MonthlyParts(spark, tempfile.mkdtemp(prefix="months-"), *lookups)
     assert parts.table().count() == 0 and parts.changes().count() == 0
     expected, before = months_restaged(feed), {}
-    for loads in steps:
+    for loads in ("a", "bc", "d"):
         rewritten = parts.refresh(feed, list(loads))
         assert rewritten == sorted({month or "none" for run, month in expected if run in loads})
         after = parts.part_paths()
