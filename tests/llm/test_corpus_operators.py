@@ -99,6 +99,15 @@ def test_byte_tokens_equal_the_library_in_small_leaves():
         assert ids == encoder._library.encode_ordinary(text) and encoder.decode(ids) == text.encode()
 
 
+def test_token_borders_in_every_script():
+    encoder = byte_bpe.ByteEncoder(tokenizer_file("byte_bpe_multi_50k.tiktoken"), leaf_chars=3)
+    rng = random.Random(5)
+    parts = ["日本語", "。", "、", "한글", "ก", "ำ", "Ж", "\u0301", "٣", "½", "Ⅷ", " ", "\xa0", "\x1c", "\x1f", "\r\n", "'", "s", "!", "_"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randint(0, 60)))
+        assert encoder.encode(text) == encoder._library.encode_ordinary(text)
+
+
 def test_byte_tokens_of_odd_rows(odd):
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
     rows = byte_bpe.decode_documents(byte_bpe.encode_documents(odd, ranks), ranks).collect()
