@@ -1,4 +1,4 @@
-"""Line labels, rule counts and secret patterns against plain enumerations of small cases."""
+"""Line labels, rule counts, secret patterns and packing against plain enumerations of small cases."""
 
 import itertools
 import math
@@ -9,7 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from sirenflow.llm import quality_rules, secret_scan
+from sirenflow.llm import packing, quality_rules, secret_scan
 from sirenflow.llm.line_field import FEATURES, LineField, line_features
 
 LINES = ["the sun over the lake", "BUY NOW!!! $$$", "page 3 | 17", "a", "All rights reserved.", "x y x y x y", "日本 12345"]
@@ -65,3 +65,36 @@ def test_secret_patterns_equal_a_plain_search():
         expected += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
         found = [s for s in secret_scan.find_secrets(text) if s[0] in ("assign", "access", "hex")]
         assert sorted(found) == sorted(expected), text
+
+
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences, by trying every place for every document."""
+    states = {()}
+    for length in sorted(lengths, reverse=True):
+        states = {
+            tuple(sorted(filter(None, fill[:i] + (fill[i] + length,) + fill[i + 1 :])))
+            for rooms in states
+            for fill in [(*rooms, 0)]
+            for i in range(len(fill))
+            if fill[i] + length <= capacity
+        }
+    return min(map(len, states))
+
+
+def test_packing_of_few_documents_is_gapless_and_near_the_fewest_sequences():
+    rng, capacity, best = random.Random(6), 12, 0
+    for _ in range(300):
+        lengths = sorted(rng.choices(range(1, capacity + 1), k=rng.randint(1, 8)))
+        places = packing.plan_places(np.bincount(lengths, minlength=capacity + 1), capacity).tolist()
+        held = {}
+        for (rank, sequence, offset), (end, *_) in zip(places, [*places[1:], [len(lengths)]]):
+            for i in range(rank, end):
+                held.setdefault(sequence + i - rank, []).append((offset, lengths[i]))
+        assert sum(map(len, held.values())) == len(lengths)
+        for rows in held.values():
+            ends = [0, *itertools.accumulate(length for _, length in sorted(rows))]
+            assert [offset for offset, _ in sorted(rows)] == ends[:-1] and ends[-1] <= capacity
+        fewest = fewest_sequences(lengths, capacity)
+        assert len(held) <= fewest + 1
+        best += len(held) == fewest
+    assert best >= 270
