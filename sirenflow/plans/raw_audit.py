@@ -35,6 +35,16 @@ def extract_window(feed: DataFrame, start: str = S.EXTRACT_START, end: str = S.E
     return feed.where(t.between(lo, hi))
 
 
+def _content() -> Column:
+    """A SHA-256 digest of the 31 raw fields, byte for byte; it stands for a whole row in a shuffle.
+
+    Lengths go before the values, so that neither NULL and empty text nor two
+    ways to divide the same text get one digest.
+    """
+    parts = [F.coalesce(F.concat(F.octet_length(f).cast("string"), F.lit(":"), F.col(f)), F.lit("-")) for f in S.RAW_FIELDS]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256)).alias("content")
+
+
 def load_summary(feed: DataFrame) -> DataFrame:
     """Per load: rows, distinct ids, missing ids, repeated rows and incident-time range."""
     tid = clean_text("cad_incident_id")
@@ -119,8 +129,8 @@ def field_profile(feed: DataFrame) -> DataFrame:
 
 def exact_duplicates(feed: DataFrame) -> DataFrame:
     """Raw contents (31 fields, byte for byte) landed two or more times, with copies and loads."""
-    per_load = feed.groupBy(*S.RAW_FIELDS, S.RUN_ID).agg(F.count(F.lit(1)).alias("n"))
-    per_content = per_load.groupBy(*S.RAW_FIELDS).agg(
+    per_load = feed.groupBy(_content(), "cad_incident_id", S.RUN_ID).agg(F.count(F.lit(1)).alias("n"))
+    per_content = per_load.groupBy("content", "cad_incident_id").agg(
         F.sum("n").alias("copies"), F.count(F.lit(1)).alias("loads")
     )
     return per_content.where(F.col("copies") >= 2).select(

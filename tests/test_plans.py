@@ -37,3 +37,23 @@ def test_parquet_scan_prunes_columns_and_pushes_filters(spark, sf001):
     assert "cad_incident_id" in schema and "borough" in schema
     assert "incident_close_datetime" not in schema
     assert "EqualTo(borough,BRONX)" in scan
+
+
+def _few_rows(spark):
+    from sirenflow.sources.tables import conform_raw
+
+    # Made up: one repeated row, and rows that differ only by NULL, empty text or place.
+    rows = [("1", "a", None, "r1"), ("1", "a", None, "r2"), ("1", "a", "", "r1"), ("1", "", "a", "r1")]
+    return conform_raw(spark.createDataFrame(rows, "cad_incident_id string, borough string, zipcode string, run_id string"))
+
+
+def _shuffled_keys(df):
+    return [line for line in _plan(df).split("\n") if "Exchange hashpartitioning" in line]
+
+
+def test_repeated_rows_are_shuffled_by_digest(spark):
+    from sirenflow.plans import raw_audit
+
+    found = raw_audit.exact_duplicates(_few_rows(spark))
+    assert [tuple(r) for r in found.collect()] == [("1", 2, 2)]
+    assert not any("zipcode" in line for line in _shuffled_keys(found))
