@@ -57,7 +57,7 @@ def load_summary(feed: DataFrame) -> DataFrame:
         F.min(t).alias("min_incident_time"),
         F.max(t).alias("max_incident_time"),
     )
-    distinct_rows = feed.distinct().groupBy(S.RUN_ID).agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_rows = feed.select(S.RUN_ID, S.INGESTION_TIME, _content()).distinct().groupBy(S.RUN_ID).agg(F.count(F.lit(1)).alias("_distinct"))
     return per_load.join(distinct_rows, S.RUN_ID).select(
         S.RUN_ID,
         S.INGESTION_TIME,

@@ -57,3 +57,11 @@ def test_repeated_rows_are_shuffled_by_digest(spark):
     found = raw_audit.exact_duplicates(_few_rows(spark))
     assert [tuple(r) for r in found.collect()] == [("1", 2, 2)]
     assert not any("zipcode" in line for line in _shuffled_keys(found))
+
+
+def test_load_summary_shuffles_digests(spark):
+    from sirenflow.plans import raw_audit
+
+    found = raw_audit.load_summary(_few_rows(spark))
+    assert {r.run_id: (r.rows, r.repeated_rows) for r in found.collect()} == {"r1": (3, 0), "r2": (1, 0)}
+    assert not any("zipcode" in line for line in _shuffled_keys(found))
