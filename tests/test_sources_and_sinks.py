@@ -180,3 +180,13 @@ def test_append_twice_keeps_staging_unchanged(spark, sf0001):
     assert twice.count() == 2 * feed.count()
     assert twice.select(S.RUN_ID).distinct().count() == 2
     assert sorted(map(tuple, staging.stage_incidents(twice).collect()), key=str) == sorted(map(tuple, staged_once), key=str)
+
+
+def test_a_dump_is_stored_compressed(spark, tmp_path):
+    from sirenflow.sources import paged
+
+    rows = spark.range(25).selectExpr("cast(id as string) as cad_incident_id")
+    paged.save_dump(rows, str(tmp_path / "dump"), 10)
+    files = list((tmp_path / "dump").rglob("part-*"))
+    assert files and all(f.suffix == ".gz" for f in files)
+    assert [r["cad_incident_id"] for r in paged.DumpFetcher({"path": str(tmp_path / "dump")}).page(8, 4, None)] == ["8", "9", "10", "11"]
