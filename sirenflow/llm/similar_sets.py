@@ -24,6 +24,8 @@ from sirenflow.llm.storage import batch_of, map_batches, stored
 BLOCK_ROWS = 512
 # A lookup of bucket numbers is broadcast up to this many rows of 24 bytes.
 MOST_BROADCAST = 1 << 20
+# Bits of one bitmap of Spark's bitmap functions, bits spent on an id, and the most bitmaps (4 KB each) broadcast.
+_BITMAP_BITS, _ID_BITS, _MOST_BITMAPS = 1 << 15, 16, 1 << 12
 _VOCABULARY_BLOCK = 4096
 
 _SET = pa.schema([("doc_id", pa.int64()), ("shingles", pa.binary())])
@@ -35,6 +37,20 @@ def set_digest(shingles: np.ndarray) -> bytes:
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
 
+def likely_rows(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """All rows of ``docs`` whose doc_id is in ``ids``, and few others.
+
+    Bitmaps of the hashed ids are broadcast, so rows are left out where they
+    are read. A join that follows then shuffles few texts in vain.
+    """
+    bitmaps = min(ids.count() * _ID_BITS // _BITMAP_BITS + 1, _MOST_BITMAPS)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(bitmaps * _BITMAP_BITS))
+    part, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = ids.groupBy(part.alias("part")).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return docs.join(F.broadcast(marks), part == F.col("part")).where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns)
+
+
 def _shingle_sets(docs: DataFrame, words: int) -> DataFrame:
     def sets(batches):
         for batch in batches:
@@ -208,7 +224,8 @@ def similar_components(docs: DataFrame, members: DataFrame, percent: int, words:
     the union of their ``words``-word shingles; only links that join something
     are looked for.
     """
-    sets = stored(_shingle_sets(docs.join(members.select("doc_id").distinct(), "doc_id"), words), "shingle-sets")
+    ids = stored(members.select("doc_id").distinct(), "bucket-documents")
+    sets = stored(_shingle_sets(likely_rows(docs, ids).join(ids, "doc_id"), words), "shingle-sets")
     components = _leader_components(members, sets, percent)
     left = stored(_merged(stored(_open_members(members, components), "open-buckets")), "open-groups")
     is_large = ~F.col("merged") & (F.col("size") > BLOCK_ROWS)

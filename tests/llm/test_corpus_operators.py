@@ -181,6 +181,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert found == brute_components(rows, 85)
 
 
+def test_rows_outside_buckets_are_left_out_before_the_join(spark):
+    docs = spark.range(-20_000, 20_000).selectExpr("if(id % 1000 = 1, null, id) as doc_id", "string(id) as text")
+    ids = spark.range(-20_000, 20_000, 10).selectExpr("id as doc_id")
+    left = [r.doc_id for r in similar_sets.likely_rows(docs.unionByName(docs), ids).collect()]
+    wanted = [i for i in left if i is not None and i % 10 == 0]
+    assert sorted(wanted) == sorted(2 * list(range(-20_000, 20_000, 10)))
+    assert len(left) - len(wanted) < 0.15 * 2 * 36_000
+
+
 def test_near_duplicates_of_odd_rows(spark, odd):
     found = near_duplicates.near_duplicate_components(odd).collect()
     assert len(found) == len(ODD) and all(r.kept for r in found)
