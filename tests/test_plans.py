@@ -65,3 +65,26 @@ def test_load_summary_shuffles_digests(spark):
     found = raw_audit.load_summary(_few_rows(spark))
     assert {r.run_id: (r.rows, r.repeated_rows) for r in found.collect()} == {"r1": (3, 0), "r2": (1, 0)}
     assert not any("zipcode" in line for line in _shuffled_keys(found))
+
+
+def _below_first_shuffle(df):
+    """The plan's steps between the first shuffle by id and the scan below it."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_COL" in plan
+    return plan.split("REPARTITION_BY_COL", 1)[1].split("Scan", 1)[0]
+
+
+def test_wide_rows_are_shuffled_by_id_before_they_are_sorted_or_combined(spark):
+    from sirenflow import schema as S
+    from sirenflow.plans import staging
+
+    # Made up: two versions of one incident, one of another, and two rows without an id.
+    rows = [("1", "2025-05-01T10:00:00", "BRONX"), ("1", "2025-05-01T11:00:00", "QUEENS"), ("2", None, "BRONX"), (None, None, "BRONX"), (" ", "2025-05-02", "BRONX")]
+    few = spark.createDataFrame(rows, "cad_incident_id string, incident_close_datetime string, borough string")
+    raw = few.selectExpr(*[f if f in few.columns else f"string(null) as {f}" for f in S.RAW_FIELDS])
+    for df in (staging.stage_incidents(raw),):
+        below = _below_first_shuffle(df)
+        assert "Aggregate" not in below and "Sort" not in below
+    staged = sorted((r.cad_incident_id or "", r.borough) for r in staging.stage_incidents(raw).collect())
+    assert staged == sorted((r.cad_incident_id or "", r.borough) for r in staging.latest_versions(staging.clean_records(raw)).collect())
+    assert ("1", "QUEENS") in staged
