@@ -162,8 +162,9 @@ def consolidate_versions(feed: DataFrame) -> DataFrame:
     rows = clean_records(feed).where("cad_incident_id <> ''")
     rest = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id"]
     version = F.struct(*S.VERSION_ORDER, *[c for c in rest if c not in S.VERSION_ORDER])
-    # Distinct versions first, so repeated rows don't reach the wider aggregate.
-    versions = rows.distinct().withColumn("version", version)
+    # Distinct versions first, so repeated rows don't reach the wider aggregate. Its partial
+    # results hold a version for every column, so rows meet by id before any of it.
+    versions = rows.repartition("cad_incident_id").distinct().withColumn("version", version)
     known = {c: F.col(c).isNotNull() for c in rest} | {"borough": F.col("borough") != S.UNKNOWN_BOROUGH}
     filled = versions.groupBy("cad_incident_id").agg(*[F.max_by(c, F.when(known[c], F.col("version"))).alias(c) for c in rest])
     return filled.where("borough is not null").select(*S.STAGED_COLUMNS)

@@ -76,13 +76,13 @@ def _below_first_shuffle(df):
 
 def test_wide_rows_are_shuffled_by_id_before_they_are_sorted_or_combined(spark):
     from sirenflow import schema as S
-    from sirenflow.plans import staging
+    from sirenflow.plans import history, staging
 
     # Made up: two versions of one incident, one of another, and two rows without an id.
     rows = [("1", "2025-05-01T10:00:00", "BRONX"), ("1", "2025-05-01T11:00:00", "QUEENS"), ("2", None, "BRONX"), (None, None, "BRONX"), (" ", "2025-05-02", "BRONX")]
     few = spark.createDataFrame(rows, "cad_incident_id string, incident_close_datetime string, borough string")
     raw = few.selectExpr(*[f if f in few.columns else f"string(null) as {f}" for f in S.RAW_FIELDS])
-    for df in (staging.stage_incidents(raw),):
+    for df in (staging.stage_incidents(raw), history.consolidate_versions(raw)):
         below = _below_first_shuffle(df)
         assert "Aggregate" not in below and "Sort" not in below
     staged = sorted((r.cad_incident_id or "", r.borough) for r in staging.stage_incidents(raw).collect())
