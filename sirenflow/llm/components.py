@@ -16,16 +16,24 @@ from sirenflow.llm.storage import stored
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
+    """Every node's larger neighbours, each with the least node around it; edges may repeat."""
     both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+    return both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    down = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
-    others = down.join(least, "u").where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return others.unionByName(least.withColumnRenamed("m", "v")).distinct()
+    """Every node and its smaller neighbours, each with the least of these; ``v`` is less than ``u`` before and after."""
+    least = edges.groupBy("u").agg(F.min("v").alias("m"))
+    node = F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v"))
+    return edges.join(least, "u").select(node.alias("u"), F.col("m").alias("v")).distinct()
+
+
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has either one edge to a smaller node or only edges to larger ones."""
+    ends = edges.select(F.inline(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("below")), F.struct(F.col("v").alias("node"), F.lit(0).alias("below")))))
+    tied = ends.groupBy("node").agg(F.sum("below").alias("below"), F.count("*").alias("n"))
+    return not tied.where("below > 0 and n > 1").count()
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -36,13 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     another one has no row.
     """
     a, b = edges.columns
-    star = stored(edges.select(F.col(a).alias("u"), F.col(b).alias("v")).where("u <> v").distinct(), "edges")
-    state = None
-    while True:
-        digest = star.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if digest == state or not digest[0]:
-            return star.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
-                star.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
-            )
-        state = digest
+    down = edges.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(F.col(a) != F.col(b))
+    star = stored(down.distinct(), "edges")
+    while not _are_stars(star):
         star = stored(_small_star(_large_star(star)), "edges")
+    return star.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
+        star.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
+    )

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from sirenflow.llm import byte_bpe, near_duplicates, packing, posting_lists, quality_classifier, quality_rules
+from sirenflow.llm import byte_bpe, components, near_duplicates, packing, posting_lists, quality_classifier, quality_rules
 from sirenflow.llm import secret_scan, separator_scan, similar_sets, token_shards, url_rules
 from sirenflow.llm.components import connected_components
 from sirenflow.llm.line_field import fit_on_sample
-from sirenflow.llm.storage import tokenizer_file
+from sirenflow.llm.storage import stored, tokenizer_file
 from sirenflow.session import scratch_path
 
 WORDS = "word_bpe_49k.json"
@@ -213,6 +213,14 @@ def test_components_of_a_path_and_a_star(spark):
     assert found == {i: 10 for i in range(10, 41)} | {i: 99 for i in range(99, 130)}
 
 
+def test_components_of_stars_are_found_without_a_step(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(components, "stored", lambda df, name: written.append(name) or stored(df, name))
+    edges = [(i % 3, i) for i in range(3, 30)]
+    found = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {i: i % 3 for i in range(30)} and len(written) == 1
+
+
 def test_quality_keeps_prose_and_drops_junk(odd, field):
     assert quality_classifier.quality_score("sun over the lake and moon1 by tree4", field) > 0.7
     assert quality_classifier.quality_score("SALE!! " * 30, field) < 0.3
