@@ -198,6 +198,10 @@ def version_counts(feed: DataFrame) -> DataFrame:
     )
 
 
+# Rows of the feed per task where versions are compared field by field.
+ROWS_PER_PART = 100_000
+
+
 def field_changes(feed: DataFrame) -> DataFrame:
     """Per staged field: incidents whose field changed between consecutive loads, and changed pairs.
 
@@ -207,11 +211,13 @@ def field_changes(feed: DataFrame) -> DataFrame:
     pairs minus those that agree, and these are the sum over values of the
     product of both loads' counts of that value. So an id costs rows in
     proportion to its versions, not to their pairs. All steps work within one
-    id, so the versions are shuffled by id once.
+    id, so the rows are shuffled by id once, into parts of bounded size: each
+    version becomes thirty rows there.
     """
     fields = [c for c in S.STAGED_COLUMNS if c != "cad_incident_id"]
     key = "cad_incident_id"
-    versions = clean_records(feed, keep=(S.INGESTION_TIME,)).where(F.col(key).isNotNull()).distinct().repartition(key)
+    parts = feed.count() // ROWS_PER_PART + 1
+    versions = clean_records(feed, keep=(S.INGESTION_TIME,)).where(F.col(key).isNotNull()).repartition(parts, key).distinct()
     by_load = Window.partitionBy(key).orderBy(S.INGESTION_TIME)
     numbered = versions.withColumn("load", F.dense_rank().over(by_load)).withColumn("loads", F.max("load").over(Window.partitionBy(key)))
     cells = numbered.where("loads > 1").select(

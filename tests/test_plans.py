@@ -1,7 +1,9 @@
 """Physical plans have the shapes the design relies on."""
 
+from sirenflow import schema as S
 from sirenflow.catalog import IncidentTables
-from sirenflow.plans import reports
+from sirenflow.plans import monthly_parts, raw_audit, reports, staging
+from sirenflow.sources.tables import conform_raw
 
 
 def _plan(df):
@@ -88,3 +90,11 @@ def test_wide_rows_are_shuffled_by_id_before_they_are_sorted_or_combined(spark):
     staged = sorted((r.cad_incident_id or "", r.borough) for r in staging.stage_incidents(raw).collect())
     assert staged == sorted((r.cad_incident_id or "", r.borough) for r in staging.latest_versions(staging.clean_records(raw)).collect())
     assert ("1", "QUEENS") in staged
+
+
+def test_versions_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(raw_audit, "ROWS_PER_PART", 10)
+    rows = [(f"{i}", "BRONX") for i in range(95)]
+    feed = conform_raw(spark.createDataFrame(rows, "cad_incident_id string, borough string"))
+    plan = raw_audit.field_changes(feed)._jdf.queryExecution().toString()
+    assert "hashpartitioning(cad_incident_id" in plan and ", 10), REPARTITION_BY_NUM" in plan
