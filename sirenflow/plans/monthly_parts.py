@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenflow import schema as S
-from sirenflow.operators import exclude_value, keep_latest
+from sirenflow.operators import exclude_value
 from sirenflow.operators.lookup import sized_broadcast
 from sirenflow.plans import history
-from sirenflow.plans.staging import clean_records, enrich_incidents, latest_versions
+from sirenflow.plans.staging import enrich_incidents, latest_by_id, latest_of_raw
 
 _NO_TIME = "none"
+# The ids that a refresh brings are broadcast up to this many.
+_MOST_IDS = 1_000_000
 
 
 def _part(month: Column) -> Column:
@@ -92,19 +94,35 @@ class MonthlyParts:
         order = self.spark.createDataFrame(new, order.schema)
         target = f"{self.target_dir}/refresh-{uuid.uuid4().hex}"
         versions, changes = f"{target}/versions", f"{target}/changes"
-        rows = clean_records(feed.join(sized_broadcast(order.select(S.RUN_ID)), S.RUN_ID, "left_semi"), keep=(S.RUN_ID,))
-        keep_latest(rows, [S.RUN_ID, "cad_incident_id"], S.VERSION_ORDER).select(*S.STAGED_COLUMNS, S.RUN_ID).write.parquet(versions)
+        rows = feed.join(sized_broadcast(order.select(S.RUN_ID)), S.RUN_ID, "left_semi")
+        latest_of_raw(rows, per=(S.RUN_ID,)).select(*S.STAGED_COLUMNS, S.RUN_ID).write.parquet(versions)
+        new_versions = self.spark.read.parquet(versions)
+        # Only incidents that the new loads bring can change; others are neither compared nor chosen anew.
+        earlier = self._versions(log).select(*S.STAGED_COLUMNS)
+        if log:
+            ids = sized_broadcast(new_versions.select(F.col("cad_incident_id").alias("id")).distinct(), _MOST_IDS)
+            is_brought = F.col("cad_incident_id").eqNullSafe(F.col("id"))
+            earlier = earlier.join(ids, is_brought, "left_semi")
 
         # Incidents as they were come first, as a step without a load.
         step = F.struct(S.INGESTION_TIME, S.RUN_ID)
-        brought = self.spark.read.parquet(versions).join(sized_broadcast(order), S.RUN_ID).withColumn("load", step)
-        before = latest_versions(self._versions(log)).withColumn("load", F.lit(None).cast(brought.schema["load"].dataType))
+        brought = new_versions.join(sized_broadcast(order), S.RUN_ID).withColumn("load", step)
+        before = latest_by_id(earlier).withColumn("load", F.lit(None).cast(brought.schema["load"].dataType))
         steps = before.unionByName(brought.select(before.columns))
-        self._changes_by_month(steps).write.parquet(changes)
+        by_month = self._changes_by_month(steps.repartition("cad_incident_id"))
+        if log:
+            others = self.table().join(ids, is_brought, "left_anti").groupBy(F.trunc("incident_datetime", "month").alias("month")).agg(F.count("*").alias("n"))
+            by_month = by_month.join(F.broadcast(others), F.col("incident_month").eqNullSafe(F.col("month")), "left")
+            by_month = by_month.withColumn("incidents", F.col("incidents") + F.coalesce("n", F.lit(0))).drop("month", "n")
+        by_month.write.parquet(changes)
 
         # Parts are bounded by the calendar.
         changed = [r.part for r in self.spark.read.parquet(changes).select(_part(F.col("incident_month")).alias("part")).distinct().collect()]
-        state = exclude_value(latest_versions(self._versions(log).unionByName(self.spark.read.parquet(versions))), "borough", S.UNKNOWN_BOROUGH)
+        state = exclude_value(latest_by_id(earlier.unionByName(new_versions.select(*S.STAGED_COLUMNS))), "borough", S.UNKNOWN_BOROUGH)
+        stored = [path for p, path in self.part_paths().items() if p in changed]
+        if stored:
+            others = self.spark.read.parquet(*stored).select(*S.STAGED_COLUMNS)
+            state = state.unionByName(others.join(ids, is_brought, "left_anti"))
         part = _part(F.trunc("incident_datetime", "month"))
         enriched = enrich_incidents(state.where(part.isin(changed)), *self.lookups).withColumn("part", part)
         # A rebalance gives each part few files, and splits a month that holds most rows.

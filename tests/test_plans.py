@@ -98,3 +98,32 @@ def test_versions_are_compared_in_parts_of_bounded_size(spark, monkeypatch):
     feed = conform_raw(spark.createDataFrame(rows, "cad_incident_id string, borough string"))
     plan = raw_audit.field_changes(feed)._jdf.queryExecution().toString()
     assert "hashpartitioning(cad_incident_id" in plan and ", 10), REPARTITION_BY_NUM" in plan
+
+
+def _made_up_loads(spark, rows):
+    given = spark.createDataFrame(rows, f"cad_incident_id string, incident_datetime string, borough string, {S.RUN_ID} string, {S.INGESTION_TIME} string")
+    return conform_raw(given)
+
+
+def test_versions_of_loads_are_shuffled_by_id_before_they_are_sorted(spark):
+    # Made up: one incident in two loads, and rows without an id.
+    rows = [("1", None, "BRONX", "a", "2025-05-02"), ("1", None, "QUEENS", "b", "2025-05-03"), (None, None, "BRONX", "b", "2025-05-03"), (None, None, "BRONX", "b", "2025-05-03")]
+    found = staging.latest_of_raw(_made_up_loads(spark, rows), per=(S.RUN_ID,))
+    below = _below_first_shuffle(found)
+    assert "Aggregate" not in below and "Sort" not in below
+    assert sorted((r.cad_incident_id or "", r[S.RUN_ID], r.borough) for r in found.collect()) == [("", "b", "BRONX"), ("1", "a", "BRONX"), ("1", "b", "QUEENS")]
+
+
+def test_a_refresh_chooses_versions_only_of_incidents_that_it_brings(spark, tmp_path, monkeypatch):
+    # Made up: ten incidents of one month, one of which a second load moves to another borough.
+    rows = [(f"{i}", "2025-05-01T10:00:00", "BRONX", "a", "2025-05-02") for i in range(10)]
+    feed = _made_up_loads(spark, [*rows, ("3", "2025-05-01T11:00:00", "QUEENS", "b", "2025-05-03")])
+    codes = [spark.createDataFrame([("x", "y")], f"{c} string, {d} string") for c, d in ((S.CALL_TYPE_CODE, S.CALL_TYPE_DESCRIPTION), (S.DISPOSITION_CODE, S.DISPOSITION_DESCRIPTION))]
+    parts = monthly_parts.MonthlyParts(spark, str(tmp_path / "months"), *codes)
+    parts.refresh(feed, ["a"])
+    seen = []
+    monkeypatch.setattr(monthly_parts, "latest_by_id", lambda rows: seen.append(rows.count()) or staging.latest_by_id(rows))
+    assert parts.refresh(feed, ["b"]) == ["2025-05-01"]
+    assert seen == [1, 2]
+    assert sorted((r.cad_incident_id, r.borough) for r in parts.table().collect()) == [(f"{i}", "QUEENS" if i == 3 else "BRONX") for i in range(10)]
+    assert sorted((r[S.RUN_ID], r.incidents, r.changed_incidents) for r in parts.changes().collect()) == [("a", 10, 10), ("b", 10, 1)]
